@@ -210,3 +210,87 @@ def negative_cycle_nodes(spark: SparkSession, tables_dir: str, source: int = 1,
     frozen = sp.frozen_nodes(spark, log_dir).select("node").distinct()
     spread = gr.reachable(edges, frozen, f"{log_dir}/spread")
     return spread.select("node")
+
+
+# DuckDB statements of the same results, over the parsed feeds of
+# ``skein.plans.ingest``.
+def _with_links(body: str) -> str:
+    from skein.plans.ingest import LINK_ROWS_SQL
+    return "WITH " + LINK_ROWS_SQL + body
+
+
+def _with_edges(body: str, recursive: bool = False) -> str:
+    from skein.plans.ingest import EDGE_ROWS_SQL
+    return ("WITH RECURSIVE " if recursive else "WITH ") + EDGE_ROWS_SQL + body
+
+
+REVERSED_EDGES_SQL = _with_links(" SELECT line_id, dst AS src, src AS dst FROM links")
+OUT_NEIGHBORS_SQL = _with_links(" SELECT src AS node, list_sort(list(dst)) AS targets FROM links GROUP BY src")
+IN_NEIGHBOR_REPORT_SQL = _with_links(
+    " SELECT dst AS node, list_sort(list(src)) AS sources FROM links GROUP BY dst")
+NODE_DEGREES_SQL = _with_links("""
+, ends AS (SELECT src AS node, 0 AS i, 1 AS o FROM links UNION ALL SELECT dst, 1, 0 FROM links)
+SELECT node, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree
+FROM ends GROUP BY node""")
+TOP_IN_DEGREE_NODES_SQL = _with_links("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, dst) AS INTEGER) AS rank, dst AS node,
+       count(*) AS in_degree
+FROM links GROUP BY dst ORDER BY in_degree DESC, node LIMIT 10""")
+RECIPROCAL_LINKS_SQL = _with_links("""
+, c AS (SELECT src, dst, count(*) AS n FROM links WHERE src <> dst GROUP BY 1, 2)
+SELECT a.src AS node_a, a.dst AS node_b, a.n AS links_ab, b.n AS links_ba
+FROM c a JOIN c b ON a.src = b.dst AND a.dst = b.src WHERE a.src < a.dst""")
+LINK_GRAPH_SUMMARY_SQL = _with_links("""
+SELECT (SELECT count(*) FROM (SELECT src FROM links UNION SELECT dst FROM links)) AS nodes,
+       (SELECT count(*) FROM links) AS links,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM links)) AS distinct_links,
+       (SELECT count(*) FROM links WHERE src = dst) AS self_loops,
+       (SELECT coalesce(max(n), 0) FROM (SELECT count(*) AS n FROM links GROUP BY dst)) AS max_in_degree""")
+WEIGHTED_ADJACENCY_SQL = _with_edges("""
+SELECT src, list_sort(list({'dst': dst, 'weight': weight})) AS neighbors FROM edges GROUP BY src""")
+
+ORDER_EDGES_SQL = """
+order_edges AS (
+  SELECT CAST(l_partkey AS BIGINT) AS src, CAST(o_custkey AS BIGINT) AS dst,
+         CAST(l_quantity AS DOUBLE) AS weight
+  FROM lineitem JOIN orders ON l_orderkey = o_orderkey
+  WHERE l_linenumber = 1 AND l_partkey IS NOT NULL AND o_custkey IS NOT NULL)"""
+
+IN_NEIGHBORS_ORDER_GRAPH_SQL = "WITH " + ORDER_EDGES_SQL + """
+SELECT dst AS node, list_sort(list(src)) AS sources FROM order_edges GROUP BY dst"""
+
+
+def routes_sql(edges_cte: str, edges: str, source: int) -> str:
+    """Keyed recursion: each node keeps its least (dist, hops, path) route."""
+    better = ("(f.dist + e.weight < cur.dist OR (f.dist + e.weight = cur.dist AND "
+              "(f.hops + 1 < cur.hops OR (f.hops + 1 = cur.hops AND list_append(f.path, e.dst) < cur.path))))")
+    return f"""WITH RECURSIVE {edges_cte},
+sp(node, dist, hops, path) USING KEY (node) AS (
+  SELECT {source}::BIGINT, 0::DOUBLE, 0, [{source}::BIGINT]
+  UNION
+  SELECT e.dst, f.dist + e.weight, f.hops + 1, list_append(f.path, e.dst)
+  FROM sp f JOIN {edges} e ON e.src = f.node
+  LEFT JOIN recurring.sp cur ON cur.node = e.dst
+  WHERE cur.node IS NULL OR {better}
+  QUALIFY row_number() OVER (PARTITION BY e.dst
+                             ORDER BY f.dist + e.weight, f.hops + 1, list_append(f.path, e.dst)) = 1)
+SELECT node, dist, CAST(hops AS INTEGER) AS hops, array_to_string(path, '->') AS route FROM sp"""
+
+
+def _edge_rows_cte() -> str:
+    from skein.plans.ingest import EDGE_ROWS_SQL
+    return EDGE_ROWS_SQL
+
+
+SHORTEST_ROUTE_REPORT_SQL = routes_sql(_edge_rows_cte(), "edges", 1)
+SHORTEST_PATHS_ORDER_GRAPH_SQL = routes_sql(ORDER_EDGES_SQL, "order_edges", 0)
+
+BFS_HOP_DISTANCES_SQL = """WITH RECURSIVE """ + __import__("skein.plans.ingest", fromlist=["x"]).LINK_ROWS_SQL + """,
+bfs(node, hops) USING KEY (node) AS (
+  SELECT 1::BIGINT, 0
+  UNION
+  SELECT l.dst, f.hops + 1 FROM bfs f JOIN links l ON l.src = f.node
+  LEFT JOIN recurring.bfs cur ON cur.node = l.dst
+  WHERE cur.node IS NULL
+  QUALIFY row_number() OVER (PARTITION BY l.dst) = 1)
+SELECT node, CAST(hops AS INTEGER) AS hops FROM bfs"""

@@ -19,6 +19,18 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _hashable(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(_hashable(x) for x in v.values())
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_hashable(x) for x in v)
+    return v
+
+
 def _normalise(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
     out = pd.DataFrame()
     for c in cols:
@@ -27,9 +39,9 @@ def _normalise(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
             s = pd.to_datetime(s, utc=True).astype("datetime64[us, UTC]").astype("int64")
         elif s.dtype == object and len(s) and hasattr(s.iloc[0], "year") and not isinstance(s.iloc[0], str):
             s = pd.to_datetime(s).astype("datetime64[us]").astype("int64")
-        elif s.dtype == object and len(s) and isinstance(s.iloc[0], (list, tuple)) or \
-                (s.dtype == object and len(s) and hasattr(s.iloc[0], "tolist")):
-            s = s.map(lambda v: tuple(v.tolist() if hasattr(v, "tolist") else v))
+        elif s.dtype == object and len(s) and (isinstance(s.iloc[0], (list, tuple))
+                                                or hasattr(s.iloc[0], "tolist")):
+            s = s.map(_hashable)
         elif pd.api.types.is_float_dtype(s):
             s = s.round(9)
         out[c] = s
