@@ -78,7 +78,7 @@ def _route(prefix: str = "") -> "F.Column":
 def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_dir: str, *,
                     reverse: bool = False, max_hops: int | None = None,
                     max_rounds: int = DEFAULT_MAX_ROUNDS, on_negative_cycle: str = "raise",
-                    resume: bool = True) -> DataFrame:
+                    resume: bool = True, base: DataFrame | None = None) -> DataFrame:
     """Best route from every source to every node it reaches.
 
     ``edges`` has ``src, dst, weight``.  With ``reverse`` the search runs
@@ -88,6 +88,11 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     nodes are allowed).  ``on_negative_cycle`` is ``"raise"`` or ``"flag"``; in
     flag mode the caller reads frozen nodes with ``frozen_nodes(log_dir)``.
 
+    ``sources`` is a list of ids, a one-column DataFrame of ids, or a
+    DataFrame of starting routes (with ``path``) to expand first.  ``base``
+    holds routes settled earlier (for incremental updates): candidates must
+    beat them, and they are part of the result.
+
     Returns ``source, node, dist, hops, path`` (``path`` an array of node ids).
     """
     if on_negative_cycle not in ("raise", "flag"):
@@ -100,8 +105,14 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     graph = cut_lineage(edges.select("src", "dst", "weight").repartition(parts, join_key))
 
     last = log.last_finished() if resume else None
+    if base is not None:
+        base = base.select(*KEYS, "dist", "hops", "path").withColumn("cyc", F.lit(False))
     if last is None:
-        frontier = log.write(0, seed_routes(spark, sources).withColumn("cyc", F.lit(False)))
+        if isinstance(sources, DataFrame) and "path" in sources.columns:
+            seeds = sources.select(*KEYS, "dist", "hops", "path")
+        else:
+            seeds = seed_routes(spark, sources)
+        frontier = log.write(0, seeds.withColumn("cyc", F.lit(False)))
         r = 0
     else:
         r = last
@@ -127,6 +138,8 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
         best = cand.groupBy(*KEYS).agg(
             F.min(F.struct("dist", "hops", "path", "cyc")).alias("b")).select(*KEYS, "b.*")
         history = log.read_all(upto=r - 1)
+        if base is not None:
+            history = history.unionByName(base)
         if check_cycles and on_negative_cycle == "flag":
             best = best.join(history.where("cyc").select(*KEYS), KEYS, "left_anti")
         # Current routes of the candidate keys only; the same ``best`` subtree
@@ -144,13 +157,15 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
         frontier = delta.where(~F.col("cyc"))
         size = counts["live"]
 
-    return final_routes(spark, log_dir)
+    return final_routes(spark, log_dir, base)
 
 
-def final_routes(spark: SparkSession, log_dir: str) -> DataFrame:
+def final_routes(spark: SparkSession, log_dir: str, base: DataFrame | None = None) -> DataFrame:
     """The settled routes of a finished run: least logged version per key."""
     log = RoundLog(spark, f"{log_dir}/routes", ROUTE_SCHEMA)
     live = log.read_all().where(~F.col("cyc"))
+    if base is not None:
+        live = live.unionByName(base.select(*KEYS, "dist", "hops", "path", "cyc"))
     return live.groupBy(*KEYS).agg(F.min(_route()).alias("r")).select(
         *KEYS, "r.dist", F.col("r.hops").cast("int").alias("hops"), "r.path")
 
