@@ -201,6 +201,18 @@ def word_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tx.word_positions(corpus_text(_corpus(spark, tables_dir)))
 
 
+WORD_OCCURRENCES_SQL = "WITH " + CLEAN_LINES_SQL + r""",
+kept AS (
+  SELECT line_id, list_filter(list_transform(
+           regexp_split_to_array(line, '[ \t\n\f*$&#/"''\\,.:;?!\[\](){}<>~_-]+'),
+           lambda p: """ + unicode_lower_sql("p") + r"""), lambda w: w >= 'a' AND w < '{') AS ws
+  FROM clean),
+flat AS (SELECT line_id, generate_subscripts(ws, 1) AS position, unnest(ws) AS word FROM kept)
+SELECT line_id, CAST(position AS INTEGER) AS position, word, substr(word, 1, 1) AS letter,
+       CAST(length(word) AS INTEGER) AS length
+FROM flat"""
+
+
 def letter_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and first letter: ``file_name, letter, total_length, word_count``.
 
@@ -310,6 +322,29 @@ SELECT file_name, CAST(rank AS INTEGER) AS rank, term, line_count FROM (
   FROM freq) WHERE rank <= 5"""
 
 
+def hourly_top_terms(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """Per UTC hour of loading the ``k`` terms on the most lines loaded in it.
+
+    Columns ``window_start, rank, term, line_count``; ties by term.  This is
+    the batch form of the streaming hourly report.
+    """
+    lines = corpus_text(_corpus(spark, tables_dir), ["loaded_at"]).withColumn(
+        "window_start", F.date_trunc("hour", "loaded_at"))
+    freq = tx.line_frequency(tx.line_terms(lines, ["window_start"]), by=["window_start"])
+    ranked = top_k_per_group(freq, ["window_start"], [F.col("line_count").desc(), F.col("term")], k)
+    return ranked.select("window_start", F.col("rank").cast("int"), "term", "line_count")
+
+
+HOURLY_TOP_TERMS_SQL = "WITH " + TERMS_SQL.replace(
+    "SELECT DISTINCT line_id, file_name, term FROM (\n    SELECT line_id, file_name,",
+    "SELECT DISTINCT line_id, file_name, hour, term FROM (\n    SELECT line_id, file_name, "
+    "date_trunc('hour', timezone('UTC', loaded_at)) AS hour,") + """,
+freq AS (SELECT hour, term, count(*) AS line_count FROM terms GROUP BY 1, 2)
+SELECT timezone('UTC', hour) AS window_start, CAST(rank AS INTEGER) AS rank, term, line_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY line_count DESC, term) AS rank FROM freq)
+WHERE rank <= 3"""
+
+
 def term_file_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per term the number of files and lines containing it: ``term, file_count, line_count``."""
     lines = corpus_text(_corpus(spark, tables_dir), ["file_name"])

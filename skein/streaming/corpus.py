@@ -14,8 +14,8 @@ from skein.functions.text import strip_line_residue
 from skein.operators import text as tx
 from skein.operators.store import UpsertLog
 from skein.sources.lines import LINE_COLUMNS
-from skein.streaming.common import (StreamSource, output_folder, run_until_caught_up,
-                                    table_source)
+from skein.streaming.common import (LINE_SCHEMA, StreamSource, output_folder,
+                                    run_until_caught_up, table_source)
 
 
 def _clean_stream(spark: SparkSession, tables_dir: str, source: StreamSource | None) -> DataFrame:
@@ -36,7 +36,7 @@ def stream_corpus_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | No
     clean = _clean_stream(spark, tables_dir, source)
     writer = clean.writeStream.format("parquet").option("path", f"{out}/lines").outputMode("append")
     run_until_caught_up(writer, f"{out}/_checkpoints/lines")
-    return spark.read.parquet(f"{out}/lines").select(*LINE_COLUMNS)
+    return spark.read.schema(LINE_SCHEMA).parquet(f"{out}/lines").select(*LINE_COLUMNS)
 
 
 def _upsert_sink(log: UpsertLog, prepare=None):
