@@ -9,7 +9,7 @@ folder has Spark's ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 
 class RoundLog:
@@ -30,9 +30,19 @@ class RoundLog:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def write(self, r: int, df: DataFrame) -> DataFrame:
-        """Write round ``r`` (replacing an unfinished attempt) and return it as read back."""
+    def write(self, r: int, df: DataFrame, **metrics) -> DataFrame | tuple[DataFrame, dict]:
+        """Write round ``r`` (replacing an unfinished attempt) and return it as read back.
+
+        Keyword ``metrics`` (name -> aggregate column) are observed while the
+        round is written, so counts come back without a second job; the call
+        then returns ``(frame, values)``.
+        """
         path = self._path(r)
+        if metrics:
+            obs = Observation(f"round-{r}")
+            df = df.observe(obs, *[col.alias(name) for name, col in metrics.items()])
+            df.write.mode("overwrite").parquet(path)
+            return self._reader().parquet(path), obs.get
         df.write.mode("overwrite").parquet(path)
         return self._reader().parquet(path)
 

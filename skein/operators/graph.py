@@ -119,6 +119,6 @@ def reachable(edges: DataFrame, seeds: DataFrame, log_dir: str, max_rounds: int
         nxt = links.join(side, links.src == side.node).select(F.col("dst").alias("node")).distinct()
         visited = log.read_all(upto=r - 1).select("node")
         fresh = nxt.join(visited, "node", "left_anti").withColumn("hops", F.lit(r))
-        frontier = log.write(r, fresh)
-        size = frontier.count()
+        frontier, counts = log.write(r, fresh, n=F.count(F.lit(1)))
+        size = counts["n"]
     return log.read_all(upto=r).select("node", F.col("hops").cast("int"))

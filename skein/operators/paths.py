@@ -135,23 +135,29 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
             (F.col("f.dist") + F.col("g.weight")).alias("dist"),
             (F.col("f.hops") + 1).alias("hops"), extended.alias("path"),
             F.array_contains(F.col("f.path"), nxt).alias("cyc"))
-        best = cand.groupBy(*KEYS).agg(
-            F.min(F.struct("dist", "hops", "path", "cyc")).alias("b")).select(*KEYS, "b.*")
         history = log.read_all(upto=r - 1)
         if base is not None:
             history = history.unionByName(base)
         if check_cycles and on_negative_cycle == "flag":
-            best = best.join(history.where("cyc").select(*KEYS), KEYS, "left_anti")
-        # Current routes of the candidate keys only; the same ``best`` subtree
-        # appears twice in this plan and its shuffle is reused.
-        current = (history.where(~F.col("cyc")).join(best.select(*KEYS), KEYS, "left_semi")
-                   .groupBy(*KEYS).agg(F.min(_route()).alias("c")))
-        improved = best.join(current, KEYS, "left").where(
-            F.col("c").isNull() | (_route() < F.col("c"))).select(
-            *KEYS, "dist", "hops", "path", (F.col("cyc") & F.lit(check_cycles)).alias("cyc"))
-        delta = log.write(r, improved)
-        counts = delta.agg(F.count(F.when(~F.col("cyc"), 1)).alias("live"),
-                           F.count(F.when(F.col("cyc"), 1)).alias("looped")).first()
+            cand = cand.join(history.where("cyc").select(*KEYS), KEYS, "left_anti")
+        # One aggregation compares candidates with the current routes of the
+        # keys they touch: the least new candidate and the least logged
+        # version per key.  The history is narrowed to the candidate keys by a
+        # semi-join (broadcast at run time when the keys are few).
+        old = history.where(~F.col("cyc")).join(cand.select(*KEYS), KEYS, "left_semi")
+        rows = cand.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
+                           F.lit(True).alias("new")).unionByName(
+            old.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
+                       F.lit(False).alias("new")))
+        merged = rows.groupBy(*KEYS).agg(
+            F.min(F.when(F.col("new"), F.col("v"))).alias("b"),
+            F.min(F.when(~F.col("new"), F.col("v"))).alias("c"))
+        improved = merged.where(F.col("b").isNotNull() & (
+            F.col("c").isNull()
+            | (F.struct("b.dist", "b.hops", "b.path") < F.struct("c.dist", "c.hops", "c.path")))).select(
+            *KEYS, "b.dist", "b.hops", "b.path", (F.col("b.cyc") & F.lit(check_cycles)).alias("cyc"))
+        delta, counts = log.write(r, improved, live=F.count(F.when(~F.col("cyc"), 1)),
+                                  looped=F.count(F.when(F.col("cyc"), 1)))
         if counts["looped"] and on_negative_cycle == "raise":
             raise NegativeCycleError("a negative-weight cycle is reachable from the sources")
         frontier = delta.where(~F.col("cyc"))

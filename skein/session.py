@@ -50,6 +50,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize(df: DataFrame, prefix: str = "stage") -> DataFrame:
+    """Write ``df`` as parquet to a fresh folder below the shared root and read it back.
+
+    Cuts lineage like ``cut_lineage`` but with columnar files, which are much
+    faster to write and read than serialized rows; use ``cut_lineage`` where
+    the output partitioning must be kept.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, prefix)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -20,11 +20,14 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "line", "loaded_at")
 def distinct_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """One row per ``line_id``, keeping only ``columns``.
 
-    Columns are pruned before the de-duplication so the shuffle carries only
-    what the caller needs.
+    Rows sharing a ``line_id`` are exact copies, so a plain ``distinct`` over
+    the kept columns removes redeliveries.  It plans as a hash aggregation
+    with map-side de-duplication, where ``dropDuplicates`` would sort every
+    row to carry the other columns through ``first``.  Columns are pruned
+    first so the shuffle carries only what the caller needs.
     """
     cols = list(dict.fromkeys(["line_id", *columns]))
-    return raw.select(*cols).dropDuplicates(["line_id"])
+    return raw.select(*cols).distinct()
 
 
 def corpus_text(raw: DataFrame, columns: Sequence[str] = ("line_id", "line")) -> DataFrame:
@@ -32,7 +35,7 @@ def corpus_text(raw: DataFrame, columns: Sequence[str] = ("line_id", "line")) ->
     dropped, one leading byte-order mark and one trailing CR removed."""
     cols = list(dict.fromkeys(["line_id", "line", *columns]))
     kept = raw.select(*cols).where(F.col("line").isNotNull())
-    return kept.dropDuplicates(["line_id"]).withColumn("line", strip_line_residue("line"))
+    return kept.distinct().withColumn("line", strip_line_residue("line"))
 
 
 def clean_corpus(raw: DataFrame) -> DataFrame:

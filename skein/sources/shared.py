@@ -49,10 +49,11 @@ def document_shingles(documents: DataFrame, width: int = 3) -> DataFrame:
     words (or null text) have no shingles.
     """
     words = pieces_b("text")
-    n = F.size("words")
-    grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(n - (width - 1), F.lit(1))),
-        lambda i: F.concat_ws(" ", *[F.element_at("words", i + k) for k in range(width)]))
-    return (documents.select(F.col("doc_id").cast("bigint").alias("set_id"), words.alias("words"))
-            .where(F.size("words") >= width)
-            .select("set_id", F.explode(F.array_distinct(grams)).alias("token")))
+    docs = documents.select(F.col("doc_id").cast("bigint").alias("set_id"), words.alias("w"))
+    shifted = [F.slice("w", k + 1, F.greatest(F.size("w") - k, F.lit(0))) for k in range(width)]
+    grams = docs.where(F.size("w") >= width).select(
+        "set_id", F.explode(F.arrays_zip(*shifted)).alias("g"))
+    # arrays_zip pads shorter arrays with nulls: the last width-1 rows are partial.
+    parts = [F.col("g")[str(k)] for k in range(width)]
+    return (grams.where(parts[-1].isNotNull())
+            .select("set_id", F.concat_ws(" ", *parts).alias("token")).distinct())
