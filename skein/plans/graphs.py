@@ -260,20 +260,38 @@ IN_NEIGHBORS_ORDER_GRAPH_SQL = "WITH " + ORDER_EDGES_SQL + """
 SELECT dst AS node, list_sort(list(src)) AS sources FROM order_edges GROUP BY dst"""
 
 
-def routes_sql(edges_cte: str, edges: str, source: int) -> str:
-    """Keyed recursion: each node keeps its least (dist, hops, path) route."""
-    better = ("(f.dist + e.weight < cur.dist OR (f.dist + e.weight = cur.dist AND "
-              "(f.hops + 1 < cur.hops OR (f.hops + 1 = cur.hops AND list_append(f.path, e.dst) < cur.path))))")
+WEIGHTED_ORDER_EDGES_SQL = ORDER_EDGES_SQL.replace(
+    "o_custkey IS NOT NULL)", "o_custkey IS NOT NULL AND isfinite(CAST(l_quantity AS DOUBLE)))")
+
+
+def routes_sql(edges_cte: str, edges: str, sources, reverse: bool = False,
+               max_hops: int | None = None) -> str:
+    """Keyed recursion: each (source, node) keeps its least (dist, hops, path) route.
+
+    With ``reverse`` the walk follows edges backwards and paths are written
+    from the node to the source; ``max_hops`` limits the number of edges.
+    Leaves the CTE ``sp(source, node, dist, hops, path)`` open for a final
+    SELECT.
+    """
+    nxt, at = ("src", "dst") if reverse else ("dst", "src")
+    ext = f"list_prepend(e.{nxt}, f.path)" if reverse else f"list_append(f.path, e.{nxt})"
+    better = (f"(f.dist + e.weight < cur.dist OR (f.dist + e.weight = cur.dist AND "
+              f"(f.hops + 1 < cur.hops OR (f.hops + 1 = cur.hops AND {ext} < cur.path))))")
+    limit = f"f.hops < {max_hops} AND " if max_hops is not None else ""
+    seeds = ", ".join(f"({int(s)})" for s in sources)
     return f"""WITH RECURSIVE {edges_cte},
-sp(node, dist, hops, path) USING KEY (node) AS (
-  SELECT {source}::BIGINT, 0::DOUBLE, 0, [{source}::BIGINT]
+sp(source, node, dist, hops, path) USING KEY (source, node) AS (
+  SELECT s::BIGINT, s::BIGINT, 0::DOUBLE, 0, [s::BIGINT] FROM (VALUES {seeds}) v(s)
   UNION
-  SELECT e.dst, f.dist + e.weight, f.hops + 1, list_append(f.path, e.dst)
-  FROM sp f JOIN {edges} e ON e.src = f.node
-  LEFT JOIN recurring.sp cur ON cur.node = e.dst
-  WHERE cur.node IS NULL OR {better}
-  QUALIFY row_number() OVER (PARTITION BY e.dst
-                             ORDER BY f.dist + e.weight, f.hops + 1, list_append(f.path, e.dst)) = 1)
+  SELECT f.source, e.{nxt}, f.dist + e.weight, f.hops + 1, {ext}
+  FROM sp f JOIN {edges} e ON e.{at} = f.node
+  LEFT JOIN recurring.sp cur ON cur.source = f.source AND cur.node = e.{nxt}
+  WHERE {limit}(cur.node IS NULL OR {better})
+  QUALIFY row_number() OVER (PARTITION BY f.source, e.{nxt}
+                             ORDER BY f.dist + e.weight, f.hops + 1, {ext}) = 1)"""
+
+
+ROUTE_ROWS_SELECT = """
 SELECT node, dist, CAST(hops AS INTEGER) AS hops, array_to_string(path, '->') AS route FROM sp"""
 
 
@@ -282,8 +300,23 @@ def _edge_rows_cte() -> str:
     return EDGE_ROWS_SQL
 
 
-SHORTEST_ROUTE_REPORT_SQL = routes_sql(_edge_rows_cte(), "edges", 1)
-SHORTEST_PATHS_ORDER_GRAPH_SQL = routes_sql(ORDER_EDGES_SQL, "order_edges", 0)
+SHORTEST_ROUTE_REPORT_SQL = routes_sql(_edge_rows_cte(), "edges", [1]) + ROUTE_ROWS_SELECT
+SHORTEST_PATHS_ORDER_GRAPH_SQL = (routes_sql(WEIGHTED_ORDER_EDGES_SQL, "order_edges", [0])
+                                  + ROUTE_ROWS_SELECT)
+HOP_LIMITED_SHORTEST_PATHS_SQL = routes_sql(_edge_rows_cte(), "edges", [1], max_hops=3) + ROUTE_ROWS_SELECT
+DISTANCES_TO_TARGET_SQL = routes_sql(_edge_rows_cte(), "edges", [1], reverse=True) + ROUTE_ROWS_SELECT
+MULTI_SOURCE_SHORTEST_PATHS_SQL = routes_sql(_edge_rows_cte(), "edges", [1, 2, 3, 4]) + """
+SELECT source, node, dist, CAST(hops AS INTEGER) AS hops, array_to_string(path, '->') AS route FROM sp"""
+HUB_DISTANCE_MATRIX_SQL = routes_sql(_edge_rows_cte(), "edges", range(1, 65)) + """
+SELECT source, node AS target, dist, CAST(hops AS INTEGER) AS hops FROM sp
+WHERE node BETWEEN 1 AND 64 AND node <> source"""
+NODES_WITHIN_DISTANCE_SQL = routes_sql(_edge_rows_cte(), "edges", [1]) + """
+SELECT node, dist FROM sp WHERE dist <= 100.0"""
+SHORTEST_PATH_TREE_SQL = routes_sql(_edge_rows_cte(), "edges", [1]) + """
+SELECT node, path[len(path) - 1] AS parent, dist, CAST(hops AS INTEGER) AS hops FROM sp WHERE hops > 0"""
+UNREACHABLE_NODES_SQL = routes_sql(_edge_rows_cte(), "edges", [1]) + """,
+all_nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges)
+SELECT node FROM all_nodes WHERE node NOT IN (SELECT node FROM sp)"""
 
 BFS_HOP_DISTANCES_SQL = """WITH RECURSIVE """ + __import__("skein.plans.ingest", fromlist=["x"]).LINK_ROWS_SQL + """,
 bfs(node, hops) USING KEY (node) AS (
