@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.frontier import RoundLog
-from skein.session import BROADCAST_MAX_ROWS, cut_lineage
+from skein.session import BROADCAST_MAX_ROWS, partitioned_copy
 
 
 def reverse_edges(edges: DataFrame) -> DataFrame:
@@ -105,20 +105,22 @@ def reachable(edges: DataFrame, seeds: DataFrame, log_dir: str, max_rounds: int
     """
     spark = edges.sparkSession
     log = RoundLog(spark, log_dir, "node bigint, hops int")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = cut_lineage(edges.select("src", "dst").distinct().repartition(parts, "src"))
+    links = partitioned_copy(edges.select("src", "dst").distinct(), "src", "links")
     frontier = log.write(0, seeds.select(F.col("node").cast("bigint")).distinct()
                          .withColumn("hops", F.lit(0)))
     size = frontier.count()
     r = 0
-    while size > 0:
-        r += 1
-        if max_rounds is not None and r > max_rounds:
-            break
-        side = F.broadcast(frontier) if size <= BROADCAST_MAX_ROWS else frontier
-        nxt = links.join(side, links.src == side.node).select(F.col("dst").alias("node")).distinct()
-        visited = log.read_all(upto=r - 1).select("node")
-        fresh = nxt.join(visited, "node", "left_anti").withColumn("hops", F.lit(r))
-        frontier, counts = log.write(r, fresh, n=F.count(F.lit(1)))
-        size = counts["n"]
+    try:
+        while size > 0:
+            r += 1
+            if max_rounds is not None and r > max_rounds:
+                break
+            side = F.broadcast(frontier) if size <= BROADCAST_MAX_ROWS else frontier
+            nxt = links.join(side, links.src == side.node).select(F.col("dst").alias("node")).distinct()
+            visited = log.read_all(upto=r - 1).select("node")
+            fresh = nxt.join(visited, "node", "left_anti").withColumn("hops", F.lit(r))
+            frontier, counts = log.write(r, fresh, n=F.count(F.lit(1)))
+            size = counts["n"]
+    finally:
+        links.unpersist()
     return log.read_all(upto=r).select("node", F.col("hops").cast("int"))

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.frontier import RoundLog
-from skein.session import cut_lineage
+from skein.session import partitioned_copy
 
 KEYS = ["source", "node"]
 
@@ -101,8 +101,7 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     log = RoundLog(spark, f"{log_dir}/routes", ROUTE_SCHEMA)
     check_cycles = max_hops is None
     join_key, next_key = ("dst", "src") if reverse else ("src", "dst")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    graph = cut_lineage(edges.select("src", "dst", "weight").repartition(parts, join_key))
+    graph = partitioned_copy(edges.select("src", "dst", "weight"), join_key, "graph")
 
     last = log.last_finished() if resume else None
     if base is not None:
@@ -120,49 +119,52 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     frontier = frontier.where(~F.col("cyc"))
     size = frontier.count()
 
-    while size > 0:
-        if max_hops is not None and r >= max_hops:
-            break
-        if r >= max_rounds:
-            raise NoConvergenceError(f"routes still improving after {max_rounds} rounds")
-        r += 1
-        side = F.broadcast(frontier) if size <= FRONTIER_BROADCAST_ROWS else frontier
-        nxt = F.col(f"g.{next_key}")
-        extended = (F.array_prepend(F.col("f.path"), nxt) if reverse
-                    else F.array_append(F.col("f.path"), nxt))
-        cand = graph.alias("g").join(side.alias("f"), F.col(f"g.{join_key}") == F.col("f.node")).select(
-            F.col("f.source").alias("source"), nxt.alias("node"),
-            (F.col("f.dist") + F.col("g.weight")).alias("dist"),
-            (F.col("f.hops") + 1).alias("hops"), extended.alias("path"),
-            F.array_contains(F.col("f.path"), nxt).alias("cyc"))
-        history = log.read_all(upto=r - 1)
-        if base is not None:
-            history = history.unionByName(base)
-        if check_cycles and on_negative_cycle == "flag":
-            cand = cand.join(history.where("cyc").select(*KEYS), KEYS, "left_anti")
-        # One aggregation compares candidates with the current routes of the
-        # keys they touch: the least new candidate and the least logged
-        # version per key.  The history is narrowed to the candidate keys by a
-        # semi-join (broadcast at run time when the keys are few).
-        old = history.where(~F.col("cyc")).join(cand.select(*KEYS), KEYS, "left_semi")
-        rows = cand.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
-                           F.lit(True).alias("new")).unionByName(
-            old.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
-                       F.lit(False).alias("new")))
-        merged = rows.groupBy(*KEYS).agg(
-            F.min(F.when(F.col("new"), F.col("v"))).alias("b"),
-            F.min(F.when(~F.col("new"), F.col("v"))).alias("c"))
-        improved = merged.where(F.col("b").isNotNull() & (
-            F.col("c").isNull()
-            | (F.struct("b.dist", "b.hops", "b.path") < F.struct("c.dist", "c.hops", "c.path")))).select(
-            *KEYS, "b.dist", "b.hops", "b.path", (F.col("b.cyc") & F.lit(check_cycles)).alias("cyc"))
-        delta, counts = log.write(r, improved, live=F.count(F.when(~F.col("cyc"), 1)),
-                                  looped=F.count(F.when(F.col("cyc"), 1)))
-        if counts["looped"] and on_negative_cycle == "raise":
-            raise NegativeCycleError("a negative-weight cycle is reachable from the sources")
-        frontier = delta.where(~F.col("cyc"))
-        size = counts["live"]
-
+    try:
+        while size > 0:
+            if max_hops is not None and r >= max_hops:
+                break
+            if r >= max_rounds:
+                raise NoConvergenceError(f"routes still improving after {max_rounds} rounds")
+            r += 1
+            side = F.broadcast(frontier) if size <= FRONTIER_BROADCAST_ROWS else frontier
+            nxt = F.col(f"g.{next_key}")
+            extended = (F.array_prepend(F.col("f.path"), nxt) if reverse
+                        else F.array_append(F.col("f.path"), nxt))
+            cand = graph.alias("g").join(side.alias("f"), F.col(f"g.{join_key}") == F.col("f.node")).select(
+                F.col("f.source").alias("source"), nxt.alias("node"),
+                (F.col("f.dist") + F.col("g.weight")).alias("dist"),
+                (F.col("f.hops") + 1).alias("hops"), extended.alias("path"),
+                F.array_contains(F.col("f.path"), nxt).alias("cyc"))
+            history = log.read_all(upto=r - 1)
+            if base is not None:
+                history = history.unionByName(base)
+            if check_cycles and on_negative_cycle == "flag":
+                cand = cand.join(history.where("cyc").select(*KEYS), KEYS, "left_anti")
+            # One aggregation compares candidates with the current routes of the
+            # keys they touch: the least new candidate and the least logged
+            # version per key.  The history is narrowed to the candidate keys by a
+            # semi-join (broadcast at run time when the keys are few).
+            old = history.where(~F.col("cyc")).join(cand.select(*KEYS), KEYS, "left_semi")
+            rows = cand.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
+                               F.lit(True).alias("new")).unionByName(
+                old.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
+                           F.lit(False).alias("new")))
+            merged = rows.groupBy(*KEYS).agg(
+                F.min(F.when(F.col("new"), F.col("v"))).alias("b"),
+                F.min(F.when(~F.col("new"), F.col("v"))).alias("c"))
+            improved = merged.where(F.col("b").isNotNull() & (
+                F.col("c").isNull()
+                | (F.struct("b.dist", "b.hops", "b.path") < F.struct("c.dist", "c.hops", "c.path")))).select(
+                *KEYS, "b.dist", "b.hops", "b.path", (F.col("b.cyc") & F.lit(check_cycles)).alias("cyc"))
+            delta, counts = log.write(r, improved, live=F.count(F.when(~F.col("cyc"), 1)),
+                                      looped=F.count(F.when(F.col("cyc"), 1)))
+            if counts["looped"] and on_negative_cycle == "raise":
+                raise NegativeCycleError("a negative-weight cycle is reachable from the sources")
+            frontier = delta.where(~F.col("cyc"))
+            size = counts["live"]
+
+    finally:
+        graph.unpersist()
     return final_routes(spark, log_dir, base)
 
 

@@ -47,7 +47,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     reliable checkpoint survives executor loss, unlike a local one.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Without a cached copy, writing the checkpoint would compute the plan a
+    # second time.
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def materialize(df: DataFrame, prefix: str = "stage") -> DataFrame:
@@ -63,6 +68,21 @@ def materialize(df: DataFrame, prefix: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def partitioned_copy(df: DataFrame, key: str, prefix: str = "partitioned") -> DataFrame:
+    """``df`` written once to the shared folder, hash-partitioned on ``key`` and cached.
+
+    Iterative jobs join the result against a small side every round: the
+    cache keeps its partitioning (so a large side shuffles alone), and if an
+    executor is lost its blocks are rebuilt from the written files, not from
+    the original plan.  Call ``unpersist()`` when done.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copy = materialize(df, prefix).repartition(parts, key).persist()
+    copy.count()
+    return copy
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the parquet table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

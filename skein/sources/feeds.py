@@ -34,28 +34,37 @@ class Parsed:
     bad: DataFrame
 
 
+# Characters that separate feed fields (for trimming both ends of a line).
+SEPARATOR_CHARS = " \t\u000b\f\r\n"
+
+
 def feed_fields(line) -> "F.Column":
     """Fields of a feed line: trimmed of separators, split on separator runs."""
-    trimmed = F.regexp_replace(F.col(line) if isinstance(line, str) else line,
-                               rf"^{FIELD_SEPARATORS}|{FIELD_SEPARATORS}$", "")
+    trimmed = F.btrim(F.col(line) if isinstance(line, str) else line, F.lit(SEPARATOR_CHARS))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(
         F.split(trimmed, FIELD_SEPARATORS, -1))
 
 
-def _with_fields(raw: DataFrame) -> DataFrame:
-    lines = distinct_lines(raw, FEED_COLUMNS)
-    return lines.withColumn("fields", feed_fields("line")).withColumn(
-        "blank", F.size("fields") == 0)
+def _parse_once(raw: DataFrame, parsed: dict) -> DataFrame:
+    """Distinct feed lines with ``blank`` and the ``parsed`` columns evaluated once per line.
+
+    The parsed values travel through a one-element ``explode``: a filter on
+    them then stays above the generator instead of being pushed into the
+    scan with every field expression copied into each condition.
+    """
+    lines = distinct_lines(raw, FEED_COLUMNS).withColumn("fields", feed_fields("line"))
+    values = F.struct(*[col.alias(name) for name, col in parsed.items()],
+                      (F.size("fields") == 0).alias("blank"),
+                      F.size("fields").alias("n_fields"))
+    return (lines.select(*FEED_COLUMNS, F.explode(F.array(values)).alias("_p"))
+            .select(*FEED_COLUMNS, "_p.*"))
 
 
 def classify_edge_lines(raw: DataFrame) -> DataFrame:
     """Every distinct edge line with ``blank``, ``good`` and parsed ``src, dst, weight``."""
-    df = _with_fields(raw)
-    src = parse_int64(F.get("fields", 1))
-    dst = parse_int64(F.get("fields", 2))
-    weight = parse_finite_double(F.get("fields", 3))
-    df = df.select(*FEED_COLUMNS, "blank", src.alias("src"), dst.alias("dst"),
-                   weight.alias("weight"), F.size("fields").alias("n_fields"))
+    df = _parse_once(raw, {"src": parse_int64(F.get("fields", 1)),
+                           "dst": parse_int64(F.get("fields", 2)),
+                           "weight": parse_finite_double(F.get("fields", 3))})
     good = (F.col("n_fields") >= 4) & F.col("src").isNotNull() & F.col("dst").isNotNull() \
         & F.col("weight").isNotNull()
     return df.withColumn("good", ~F.col("blank") & good).drop("n_fields")
@@ -63,11 +72,8 @@ def classify_edge_lines(raw: DataFrame) -> DataFrame:
 
 def classify_link_lines(raw: DataFrame) -> DataFrame:
     """Every distinct link line with ``blank``, ``good`` and parsed ``src, dst``."""
-    df = _with_fields(raw)
-    src = parse_int64(F.get("fields", 0))
-    dst = parse_int64(F.get("fields", 1))
-    df = df.select(*FEED_COLUMNS, "blank", src.alias("src"), dst.alias("dst"),
-                   F.size("fields").alias("n_fields"))
+    df = _parse_once(raw, {"src": parse_int64(F.get("fields", 0)),
+                           "dst": parse_int64(F.get("fields", 1))})
     good = (F.col("n_fields") >= 2) & F.col("src").isNotNull() & F.col("dst").isNotNull()
     return df.withColumn("good", ~F.col("blank") & good).drop("n_fields")
 
@@ -78,12 +84,11 @@ def classify_set_lines(raw: DataFrame) -> DataFrame:
     ``tokens`` are the line's distinct tokens sorted in code-point order, so two
     lines describe the same set exactly when their ``tokens`` are equal.
     """
-    df = _with_fields(raw)
-    set_id = parse_int64(F.get("fields", 0))
-    tokens = F.array_sort(F.array_distinct(F.slice("fields", 2, F.greatest(F.size("fields") - 1, F.lit(0)))))
-    df = df.select(*FEED_COLUMNS, "blank", set_id.alias("set_id"),
-                   F.when(F.size("fields") > 0, tokens).alias("tokens"))
-    return df.withColumn("id_ok", ~F.col("blank") & F.col("set_id").isNotNull())
+    tokens = F.array_sort(F.array_distinct(
+        F.slice("fields", 2, F.greatest(F.size("fields") - 1, F.lit(0)))))
+    df = _parse_once(raw, {"set_id": parse_int64(F.get("fields", 0)),
+                           "tokens": F.when(F.size("fields") > 0, tokens)})
+    return df.withColumn("id_ok", ~F.col("blank") & F.col("set_id").isNotNull()).drop("n_fields")
 
 
 def parse_edges(raw: DataFrame) -> Parsed:
