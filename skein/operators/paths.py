@@ -75,6 +75,20 @@ def _route(prefix: str = "") -> "F.Column":
                     F.col(f"{prefix}path").alias("path"))
 
 
+def _extend(graph: DataFrame, frontier: DataFrame, join_key: str, next_key: str,
+            reverse: bool) -> DataFrame:
+    """Every route of ``frontier`` extended by one edge: candidate routes with ``cyc``
+    marking those that return to a node already on the route."""
+    nxt = F.col(f"g.{next_key}")
+    extended = (F.array_prepend(F.col("f.path"), nxt) if reverse
+                else F.array_append(F.col("f.path"), nxt))
+    return graph.alias("g").join(frontier.alias("f"), F.col(f"g.{join_key}") == F.col("f.node")).select(
+        F.col("f.source").alias("source"), nxt.alias("node"),
+        (F.col("f.dist") + F.col("g.weight")).alias("dist"),
+        (F.col("f.hops") + 1).alias("hops"), extended.alias("path"),
+        F.array_contains(F.col("f.path"), nxt).alias("cyc"))
+
+
 def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_dir: str, *,
                     reverse: bool = False, max_hops: int | None = None,
                     max_rounds: int = DEFAULT_MAX_ROUNDS, on_negative_cycle: str = "raise",
@@ -127,19 +141,14 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
                 raise NoConvergenceError(f"routes still improving after {max_rounds} rounds")
             r += 1
             side = F.broadcast(frontier) if size <= FRONTIER_BROADCAST_ROWS else frontier
-            nxt = F.col(f"g.{next_key}")
-            extended = (F.array_prepend(F.col("f.path"), nxt) if reverse
-                        else F.array_append(F.col("f.path"), nxt))
-            cand = graph.alias("g").join(side.alias("f"), F.col(f"g.{join_key}") == F.col("f.node")).select(
-                F.col("f.source").alias("source"), nxt.alias("node"),
-                (F.col("f.dist") + F.col("g.weight")).alias("dist"),
-                (F.col("f.hops") + 1).alias("hops"), extended.alias("path"),
-                F.array_contains(F.col("f.path"), nxt).alias("cyc"))
             history = log.read_all(upto=r - 1)
             if base is not None:
                 history = history.unionByName(base)
-            if check_cycles and on_negative_cycle == "flag":
-                cand = cand.join(history.where("cyc").select(*KEYS), KEYS, "left_anti")
+            frozen = (history.where("cyc").select(*KEYS)
+                      if check_cycles and on_negative_cycle == "flag" else None)
+            cand = _extend(graph, side, join_key, next_key, reverse)
+            if frozen is not None:
+                cand = cand.join(frozen, KEYS, "left_anti")
             # One aggregation compares candidates with the current routes of the
             # keys they touch: the least new candidate and the least logged
             # version per key.  The history is narrowed to the candidate keys by a
