@@ -51,9 +51,10 @@ def document_shingles(documents: DataFrame, width: int = 3) -> DataFrame:
     words = pieces_b("text")
     docs = documents.select(F.col("doc_id").cast("bigint").alias("set_id"), words.alias("w"))
     shifted = [F.slice("w", k + 1, F.greatest(F.size("w") - k, F.lit(0))) for k in range(width)]
+    # arrays_zip pads the shorter arrays with nulls, so the last width-1
+    # entries are partial.
     grams = docs.where(F.size("w") >= width).select(
         "set_id", F.explode(F.arrays_zip(*shifted)).alias("g"))
-    # arrays_zip pads shorter arrays with nulls: the last width-1 rows are partial.
     parts = [F.col("g")[str(k)] for k in range(width)]
     return (grams.where(parts[-1].isNotNull())
             .select("set_id", F.concat_ws(" ", *parts).alias("token")).distinct())
