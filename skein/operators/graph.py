@@ -101,7 +101,7 @@ def reachable(edges: DataFrame, seeds: DataFrame, log_dir: str, max_rounds: int
     ``seeds`` has a ``node`` column (hops 0).  Each round joins the newest
     frontier with the edges and keeps targets not seen before; the visited
     set is the union of the per-round frontiers written under ``log_dir``.
-    Only a row count per round reaches the driver.
+    Only one row count per round is collected.
     """
     spark = edges.sparkSession
     log = RoundLog(spark, log_dir, "node bigint, hops int")
