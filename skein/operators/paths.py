@@ -75,8 +75,8 @@ def _route(prefix: str = "") -> "F.Column":
                     F.col(f"{prefix}path").alias("path"))
 
 
-def _extend(graph: DataFrame, frontier: DataFrame, join_key: str, next_key: str,
-            reverse: bool) -> DataFrame:
+def extend_routes(graph: DataFrame, frontier: DataFrame, join_key: str = "src",
+                  next_key: str = "dst", reverse: bool = False) -> DataFrame:
     """Every route of ``frontier`` extended by one edge: candidate routes with ``cyc``
     marking those that return to a node already on the route."""
     nxt = F.col(f"g.{next_key}")
@@ -89,6 +89,29 @@ def _extend(graph: DataFrame, frontier: DataFrame, join_key: str, next_key: str,
         F.array_contains(F.col("f.path"), nxt).alias("cyc"))
 
 
+def improved_routes(candidates: DataFrame, history: DataFrame, check_cycles: bool = True) -> DataFrame:
+    """Candidates that beat the current route of their (source, node).
+
+    One aggregation compares candidates with the current routes of the keys
+    they touch: the least new candidate and the least logged version per key
+    (``history`` holds every logged version; the least is current).  The
+    history is narrowed to the candidate keys by a semi-join, broadcast at
+    run time when the keys are few.  A candidate wins when the key is new or
+    it is strictly smaller in ``(dist, hops, path)``.
+    """
+    old = history.where(~F.col("cyc")).join(candidates.select(*KEYS), KEYS, "left_semi")
+    rows = candidates.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
+                             F.lit(True).alias("new")).unionByName(
+        old.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"), F.lit(False).alias("new")))
+    merged = rows.groupBy(*KEYS).agg(
+        F.min(F.when(F.col("new"), F.col("v"))).alias("b"),
+        F.min(F.when(~F.col("new"), F.col("v"))).alias("c"))
+    return merged.where(F.col("b").isNotNull() & (
+        F.col("c").isNull()
+        | (F.struct("b.dist", "b.hops", "b.path") < F.struct("c.dist", "c.hops", "c.path")))).select(
+        *KEYS, "b.dist", "b.hops", "b.path", (F.col("b.cyc") & F.lit(check_cycles)).alias("cyc"))
+
+
 def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_dir: str, *,
                     reverse: bool = False, max_hops: int | None = None,
                     max_rounds: int = DEFAULT_MAX_ROUNDS, on_negative_cycle: str = "raise",
@@ -146,25 +169,10 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
                 history = history.unionByName(base)
             frozen = (history.where("cyc").select(*KEYS)
                       if check_cycles and on_negative_cycle == "flag" else None)
-            cand = _extend(graph, side, join_key, next_key, reverse)
+            cand = extend_routes(graph, side, join_key, next_key, reverse)
             if frozen is not None:
                 cand = cand.join(frozen, KEYS, "left_anti")
-            # One aggregation compares candidates with the current routes of the
-            # keys they touch: the least new candidate and the least logged
-            # version per key.  The history is narrowed to the candidate keys by a
-            # semi-join (broadcast at run time when the keys are few).
-            old = history.where(~F.col("cyc")).join(cand.select(*KEYS), KEYS, "left_semi")
-            rows = cand.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
-                               F.lit(True).alias("new")).unionByName(
-                old.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
-                           F.lit(False).alias("new")))
-            merged = rows.groupBy(*KEYS).agg(
-                F.min(F.when(F.col("new"), F.col("v"))).alias("b"),
-                F.min(F.when(~F.col("new"), F.col("v"))).alias("c"))
-            improved = merged.where(F.col("b").isNotNull() & (
-                F.col("c").isNull()
-                | (F.struct("b.dist", "b.hops", "b.path") < F.struct("c.dist", "c.hops", "c.path")))).select(
-                *KEYS, "b.dist", "b.hops", "b.path", (F.col("b.cyc") & F.lit(check_cycles)).alias("cyc"))
+            improved = improved_routes(cand, history, check_cycles)
             delta, counts = log.write(r, improved, live=F.count(F.when(~F.col("cyc"), 1)),
                                       looped=F.count(F.when(F.col("cyc"), 1)))
             if counts["looped"] and on_negative_cycle == "raise":
@@ -196,3 +204,8 @@ def frozen_nodes(spark: SparkSession, log_dir: str) -> DataFrame:
 def route_text(path_col: str = "path") -> "F.Column":
     """A route as ids joined by ``->``."""
     return F.array_join(F.col(path_col).cast("array<string>"), "->")
+
+
+def route_report(routes: DataFrame) -> DataFrame:
+    """Reached nodes with their route as text: ``node, dist, hops, route``."""
+    return routes.select("node", "dist", "hops", route_text().alias("route"))

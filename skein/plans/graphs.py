@@ -104,7 +104,7 @@ def _routes(edges: DataFrame, sources, state_dir: str | None, **kw) -> DataFrame
 
 
 def _route_rows(routes: DataFrame) -> DataFrame:
-    return routes.select("node", "dist", "hops", sp.route_text().alias("route"))
+    return sp.route_report(routes)
 
 
 def shortest_route_report(spark: SparkSession, tables_dir: str, source: int = 1,
