@@ -78,21 +78,26 @@ def reciprocal_pairs(edges: DataFrame) -> DataFrame:
 def graph_summary(edges: DataFrame) -> DataFrame:
     """One row: ``nodes, links, distinct_links, self_loops, max_in_degree``.
 
-    Each figure is its own aggregation; the one-row results are joined on a
-    constant key.
+    Every edge is seen from both ends; one aggregation per node counts its
+    incoming links, outgoing links, self-loops and distinct targets, and a
+    second, global aggregation sums and maximises those.  Both steps are
+    partial aggregations, and there is no join.
     """
-    key = F.lit(1).alias("_k")
-    nodes = (edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-             .agg(F.count(F.lit(1)).alias("nodes")).select(key, "nodes"))
-    links = edges.agg(F.count(F.lit(1)).alias("links"),
-                      F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops")).select(
-        key, "links", "self_loops")
-    distinct_links = (edges.select("src", "dst").distinct().agg(F.count(F.lit(1)).alias("distinct_links"))
-                      .select(key, "distinct_links"))
-    max_in = (in_degrees(edges).agg(F.coalesce(F.max("in_degree"), F.lit(0)).cast("bigint")
-                                    .alias("max_in_degree")).select(key, "max_in_degree"))
-    return (nodes.join(links, "_k").join(distinct_links, "_k").join(max_in, "_k")
-            .select("nodes", "links", "distinct_links", "self_loops", "max_in_degree"))
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("node"), F.lit(True).alias("out"), F.col("dst").alias("other")),
+        F.struct(F.col("dst").alias("node"), F.lit(False).alias("out"), F.col("src").alias("other")))
+    ).alias("e")).select("e.*")
+    per_node = ends.groupBy("node").agg(
+        F.count(F.when(~F.col("out"), 1)).alias("in_degree"),
+        F.count(F.when(F.col("out"), 1)).alias("out_links"),
+        F.count(F.when(F.col("out") & (F.col("node") == F.col("other")), 1)).alias("loops"),
+        F.countDistinct(F.when(F.col("out"), F.col("other"))).alias("targets"))
+    return per_node.agg(
+        F.count(F.lit(1)).alias("nodes"),
+        F.coalesce(F.sum("out_links"), F.lit(0)).cast("bigint").alias("links"),
+        F.coalesce(F.sum("targets"), F.lit(0)).cast("bigint").alias("distinct_links"),
+        F.coalesce(F.sum("loops"), F.lit(0)).cast("bigint").alias("self_loops"),
+        F.coalesce(F.max("in_degree"), F.lit(0)).cast("bigint").alias("max_in_degree"))
 
 
 def reachable(edges: DataFrame, seeds: DataFrame, log_dir: str, max_rounds: int | None = None) -> DataFrame:

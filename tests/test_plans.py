@@ -43,3 +43,8 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
     assert pairs_few == pairs_many
+
+
+def test_graph_summary_has_no_join(spark, sf0001):
+    plan = _plan(G.link_graph_summary(spark, sf0001))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan and "Join" not in plan
