@@ -59,11 +59,13 @@ class UpsertLog:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf).exists(p)
 
-    def current(self, schema: str | None = None, before: int | None = None) -> DataFrame:
+    def current(self, schema: str | None = None, before: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
         """Latest non-deleted version of every key (empty when nothing was written).
 
         With ``before`` only batches with a smaller id count, which is what a
-        replayed batch must see.
+        replayed batch must see.  With ``only`` (a DataFrame of key columns)
+        the log is narrowed to those keys before versions are compared.
         """
         if not self.exists():
             if schema is None:
@@ -72,6 +74,8 @@ class UpsertLog:
         log = self.spark.read.parquet(self.path)
         if before is not None:
             log = log.where(F.col("batch_id") < F.lit(int(before)))
+        if only is not None:
+            log = log.join(only.distinct(), list(only.columns), "left_semi")
         latest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
         newest = log.withColumn("_v", F.row_number().over(latest)).where("_v = 1")
         return newest.where(~F.col("deleted")).drop("_v", "deleted", "batch_id")

@@ -99,8 +99,7 @@ def stream_hourly_top_terms(spark: SparkSession, tables_dir: str, out_dir: str |
     def sink(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("window_start", "term", "line_count").persist()
         touched = changed.select("window_start").distinct()
-        previous = (top_log.current(TOP_SCHEMA, before=batch_id)
-                    .join(F.broadcast(touched), "window_start", "left_semi")
+        previous = (top_log.current(TOP_SCHEMA, before=batch_id, only=touched)
                     .select("window_start", "term", "line_count"))
         merged = changed.unionByName(previous).groupBy("window_start", "term").agg(
             F.max("line_count").alias("line_count"))

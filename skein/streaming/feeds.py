@@ -164,7 +164,7 @@ def stream_similarity_join(spark: SparkSession, tables_dir: str, t: float = 0.8,
             F.col("batch_id") <= F.lit(batch_id))
         status = (lines.join(touched, "set_id", "left_semi").groupBy("set_id")
                   .agg(F.min("tokens").alias("lo"), F.max("tokens").alias("hi")))
-        before = sets_log.current(SET_TABLE_SCHEMA, before=batch_id)
+        before = sets_log.current(SET_TABLE_SCHEMA, before=batch_id, only=touched)
         known = before.select("set_id", F.lit(True).alias("known"))
         status = status.join(known, "set_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
         fresh = status.where((F.col("lo") == F.col("hi")) & ~F.col("known")).select(
