@@ -10,6 +10,10 @@ Candidates are first paired with one hub for each key, verified, and merged
 into components.  After that only members of one key that lie in different
 components are paired, so a large group of near copies costs a few pairs for
 each member and yet no link between components is lost.
+
+Before texts are compared, a bitmap of each set bounds the difference from
+below: every shingle flips one of its bits, so two bitmaps never differ in more
+bits than the sets do in shingles.  Looser copies of one text fail that test.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -30,6 +34,8 @@ from skein.session import materialize, read_table
 # that share one dealing, as a power of the similarity.
 SPARE = 1.5
 SIZE_STEP = 2
+# Bitmap words of 64 bits.
+BITMAP = [f"bits{i}" for i in range(4)]
 
 
 def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int = 90, denominator: int = 100,
@@ -52,9 +58,11 @@ def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int
         raise ValueError("the similarity must be over one half and at most 1")
     similarity = (numerator, denominator)
     docs = documents.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
-    sets = materialize(docs.mapInArrow(_summary(width), "doc bigint, n_shingles bigint, set bigint"), "sets")
-    holders = sets.where("n_shingles > 0 and doc is not null").groupBy("set").agg(
-        F.min("doc").alias("doc"), F.min("n_shingles").alias("size"))
+    bitmap = ", ".join(f"{name} bigint" for name in BITMAP)
+    sets = materialize(docs.mapInArrow(_summary(width), f"doc bigint, n_shingles bigint, set bigint, {bitmap}"), "sets")
+    holders = materialize(sets.where("n_shingles > 0 and doc is not null").groupBy("set").agg(
+        F.min("doc").alias("doc"), F.min("n_shingles").alias("size"), *(F.min(name).alias(name) for name in BITMAP)),
+        "holders")
 
     by_key = Window.partitionBy("key")
     postings = materialize(
@@ -62,20 +70,21 @@ def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int
         .repartition("key").withColumn("hub", F.min("set").over(by_key)).withColumn("last", F.max("set").over(by_key))
         .where("hub != last").select("key", "set", "hub").distinct(), "postings")
 
-    near_hub = postings.where("set != hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct()
-    tried = materialize(_verify(near_hub, holders, docs, width, similarity), "pairs")
-    links = tried.where("similar").select("a", "b")
+    about = [holders.select(*(F.col(name).alias(f"{name}_{side}") for name in holders.columns)) for side in "ab"]
+    near_hub = (postings.where("set != hub").select(F.col("hub").alias("set_a"), F.col("set").alias("set_b")).distinct()
+                .join(about[0], "set_a").join(about[1], "set_b").where(_may_be_similar(similarity)))
+    links = _similar(near_hub, docs, width, similarity)
     found = materialize(connected_components(links), "components")
 
-    placed = postings.join(found.withColumnRenamed("node", "set"), "set", "left").select(
-        "key", "set", F.coalesce("component", "set").alias("component"))
+    placed = materialize(postings.join(found.withColumnRenamed("node", "set"), "set", "left").select(
+        "key", "set", F.coalesce("component", "set").alias("component")), "postings")
     mixed = placed.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    placed = materialize(placed.join(mixed.select("key"), "key"), "postings")
-    other = placed.select("key", F.col("set").alias("b"), F.col("component").alias("component_b"))
-    apart = (placed.withColumnRenamed("set", "a").join(other, "key")
-             .where("a < b and component != component_b").select("a", "b").distinct()
-             .join(tried.select("a", "b"), ["a", "b"], "left_anti"))
-    links = links.union(_verify(apart, holders, docs, width, similarity).where("similar").select("a", "b"))
+    placed = placed.join(mixed.select("key"), "key")
+    sides = [placed.select("key", F.col("set").alias(f"set_{side}"), F.col("component").alias(f"component_{side}"))
+             .join(about["ab".index(side)], f"set_{side}") for side in "ab"]
+    apart = sides[0].join(sides[1], (sides[0]["key"] == sides[1]["key"]) & F.expr("set_a < set_b")
+                          & F.expr("component_a != component_b") & _may_be_similar(similarity))
+    links = materialize(links.union(_similar(apart, docs, width, similarity)), "links")
 
     members = connected_components(links).join(holders.withColumnRenamed("set", "node"), "node")
     smallest = members.groupBy("component").agg(F.min("doc").alias("smallest"))
@@ -86,22 +95,25 @@ def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int
                     .when(F.col("doc").isNotNull(), F.coalesce("smallest", "holder")).alias("component")))
 
 
-def _verify(pairs: DataFrame, holders: DataFrame, docs: DataFrame, width: int,
-            similarity: tuple[int, int]) -> DataFrame:
-    """``a, b, similar`` for pairs of sets, by comparing the shingles of their texts."""
+def _may_be_similar(similarity: tuple[int, int]) -> Column:
+    """Whether the sizes and bitmaps of the sets ``a`` and ``b`` allow enough similarity."""
     numerator, denominator = similarity
-    sized = (pairs.join(holders.selectExpr("set as a", "size as size_a", "doc as doc_a"), "a")
-             .join(holders.selectExpr("set as b", "size as size_b", "doc as doc_b"), "b")
-             .where(F.least("size_a", "size_b") * denominator >= F.greatest("size_a", "size_b") * numerator)
-             .select("a", "b", "doc_a", "doc_b"))
-    sized = materialize(sized, "pairs")
-    wanted = sized.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).distinct()
-    texts = docs.join(wanted, "doc").groupBy("doc").agg(F.min("body").alias("body"))
-    texts = materialize(texts, "texts")
-    with_texts = (sized.join(texts.selectExpr("doc as doc_a", "body as body_a"), "doc_a")
+    differ = sum((F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in BITMAP), F.lit(0))
+    return ((F.least("size_a", "size_b") * denominator >= F.greatest("size_a", "size_b") * numerator)
+            & (differ * (denominator + numerator) <= (F.col("size_a") + F.col("size_b")) * (denominator - numerator)))
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, similarity: tuple[int, int]) -> DataFrame:
+    """Those ``a, b`` among pairs of sets whose texts have similar enough shingles."""
+    pairs = materialize(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "doc_a", "doc_b").distinct(),
+                        "pairs")
+    wanted = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).distinct()
+    texts = materialize(docs.join(wanted, "doc").groupBy("doc").agg(F.min("body").alias("body")), "texts")
+    with_texts = (pairs.join(texts.selectExpr("doc as doc_a", "body as body_a"), "doc_a")
                   .join(texts.selectExpr("doc as doc_b", "body as body_b"), "doc_b")
                   .select("a", "b", "body_a", "body_b"))
-    return with_texts.mapInArrow(_comparer(width, similarity), "a bigint, b bigint, similar boolean")
+    compared = with_texts.mapInArrow(_comparer(width, similarity), "a bigint, b bigint, similar boolean")
+    return materialize(compared.where("similar").select("a", "b"), "links")
 
 
 def _sets(column: pa.Array, width: int, limit: int = textcode.CHUNK_BYTES) -> Iterator[tuple]:
@@ -118,10 +130,15 @@ def _set_ids(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
 def _summary(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk, _, hashes, edges in _sets(batch.column(1), width):
+            for chunk, rows, hashes, edges in _sets(batch.column(1), width):
+                bits = 64 * len(BITMAP)
+                flips = np.bincount(rows * bits + (hashes % np.uint64(bits)).astype(np.int64),
+                                    minlength=(len(edges) - 1) * bits)
+                bitmap = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(BITMAP))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, chunk.last - chunk.first), pa.array(np.diff(edges)),
-                     pa.array(_set_ids(hashes, edges).view(np.int64))], ["doc", "n_shingles", "set"])
+                     pa.array(_set_ids(hashes, edges).view(np.int64)), *(pa.array(one) for one in bitmap.T.copy())],
+                    ["doc", "n_shingles", "set", *BITMAP])
     return run
 
 
