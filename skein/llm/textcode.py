@@ -115,6 +115,11 @@ def byte_values(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return _BYTE_VALUES[chunk.data], rows
 
 
+def folded_values(chunk: Chunk) -> np.ndarray:
+    """Byte values that are equal for the two cases of A-Z."""
+    return _FOLDED_VALUES[chunk.data]
+
+
 def words(chunk: Chunk, fold_case: bool = False) -> Words:
     """Words as runs of anything but ``[\\x20\\x09-\\x0D]``.
 
@@ -133,7 +138,7 @@ def words(chunk: Chunk, fold_case: bool = False) -> Words:
     begins[cuts] = solid[cuts]
     closes[cuts - 1] = solid[cuts - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
-    values = (_FOLDED_VALUES if fold_case else _BYTE_VALUES)[data]
+    values = folded_values(chunk) if fold_case else _BYTE_VALUES[data]
     return Words(starts, ends, np.searchsorted(offsets, starts, "right") - 1,
                  mix(PrefixHash(values).spans(starts, ends)))
 
