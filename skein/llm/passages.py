@@ -68,7 +68,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 20, key: str =
     return kept.withColumnRenamed("doc", key)
 
 
-def _signed(values: np.ndarray) -> pa.Array:
+def signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
@@ -79,25 +79,35 @@ def _kmer_lister(window: int) -> Callable:
             for chunk in textcode.chunks(batch.column(1)):
                 found = textcode.words(chunk)
                 at = textcode.anchors(found.hashes, found.rows, window, GRAM_WORDS)
+                once = np.unique(packed(at.rows, at.contexts), return_index=True)[1]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[chunk.first + at.rows]), _signed(at.grams), _signed(at.contexts)],
+                    [pa.array(ids[chunk.first + at.rows[once]]), signed(at.grams[once]), signed(at.contexts[once])],
                     ["doc", "gram", "reach"])
     return run
 
 
-def _members(batch: pa.RecordBatch, name: str, first: int, last: int) -> np.ndarray:
-    """``(row, value)`` pairs of a list column's rows, packed for lookups, sorted."""
-    lists = batch.column(batch.schema.get_field_index(name)).slice(first, last - first)
+def members(batch: pa.RecordBatch, name: str, first: int, last: int,
+            beside: str | None = None) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
+    """Sorted ``(row, value)`` marks of a list column's rows, packed for lookups.
+
+    With ``beside``, also the values of that column's lists, in the same order.
+    """
+    lists, more = (batch.column(batch.schema.get_field_index(one)).slice(first, last - first)
+                   for one in (name, beside or name))
     values = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
     sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-    return np.sort(_packed(np.repeat(np.arange(last - first), sizes), values.view(np.uint64)))
+    marks = packed(np.repeat(np.arange(last - first), sizes), values.view(np.uint64))
+    if beside is None:
+        return np.sort(marks)
+    order = np.argsort(marks)
+    return marks[order], more.flatten().to_numpy(zero_copy_only=False).astype(np.int64)[order]
 
 
-def _packed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+def packed(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     return textcode.mix(values ^ textcode.mix(rows.astype(np.uint64) + np.uint64(1)))
 
 
-def _among(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
+def among(wanted: np.ndarray, known: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(wanted), bool)
     return known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted
@@ -113,17 +123,17 @@ def _branch_lister(window: int) -> Callable:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for chunk in textcode.chunks(batch.column(1)):
-                branching = _members(batch, "branching", chunk.first, chunk.last)
+                branching = members(batch, "branching", chunk.first, chunk.last)
                 if not len(branching):
                     continue
                 found = textcode.words(chunk)
                 at = textcode.anchors(found.hashes, found.rows, window, GRAM_WORDS)
                 if not len(at.starts):
                     continue
-                starts = at.starts[_of_windows(at, _among(_packed(at.rows, at.contexts), branching))]
+                starts = at.starts[_of_windows(at, among(packed(at.rows, at.contexts), branching))]
                 passages = textcode.mix(textcode.PrefixHash(found.hashes).spans(starts, starts + window))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[chunk.first + found.rows[starts]].astype(np.int64)), _signed(passages)],
+                    [pa.array(ids[chunk.first + found.rows[starts]].astype(np.int64)), signed(passages)],
                     ["doc", "passage"])
     return run
 
@@ -143,20 +153,20 @@ def _removed(found: textcode.Words, window: int, copied: np.ndarray, branching:
     gone = np.zeros(len(found.rows) + 1, np.int64)
     if not len(at.starts):
         return gone[:-1] > 0
-    places = _packed(at.rows, at.contexts)
-    drop = _of_windows(at, _among(places, copied))
+    places = packed(at.rows, at.contexts)
+    drop = _of_windows(at, among(places, copied))
     prefix = textcode.PrefixHash(found.hashes)
 
-    unsure = np.flatnonzero(_of_windows(at, _among(places, branching)))
+    unsure = np.flatnonzero(_of_windows(at, among(places, branching)))
     starts = at.starts[unsure]
     passages = textcode.mix(prefix.spans(starts, starts + window))
-    drop[unsure] |= ~_among(_packed(found.rows[starts], passages), first_here)
+    drop[unsure] |= ~among(packed(found.rows[starts], passages), first_here)
 
     # Windows that recur inside one document have the same k-mer each time.
-    pairs = _packed(at.rows, at.grams)
+    pairs = packed(at.rows, at.grams)
     ordered = np.sort(pairs)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
-    inner = np.flatnonzero(_of_windows(at, _among(pairs, twice)))
+    inner = np.flatnonzero(_of_windows(at, among(pairs, twice)))
     starts = at.starts[inner]
     drop[inner] |= _repeated(found.rows[starts], textcode.mix(prefix.spans(starts, starts + window)))
 
@@ -172,7 +182,7 @@ def _remover(window: int) -> Callable:
         for batch in batches:
             for chunk in textcode.chunks(batch.column(1)):
                 found = textcode.words(chunk)
-                gone = _removed(found, window, *(_members(batch, name, chunk.first, chunk.last)
+                gone = _removed(found, window, *(members(batch, name, chunk.first, chunk.last)
                                                  for name in ("copied", "branching", "first_here")))
                 size = chunk.last - chunk.first
                 edges = np.searchsorted(found.rows, np.arange(size + 1))
