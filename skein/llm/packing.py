@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skein.session import materialize, read_table
 
@@ -26,6 +27,8 @@ from skein.session import materialize, read_table
 GROUP_PIECES = 20_000
 # Distinct words whose ids a worker keeps; beyond that it starts afresh.
 CACHED_WORDS = 400_000
+# Signs that may follow a plain word, as one run.
+SIGNS = ".,:;!?%$#&*|"
 # Closes every document.
 END_ID = 1
 
@@ -36,22 +39,54 @@ class WordEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes, encoding each distinct word once.
 
     Right for tokenizers that drop white space, whose tokens never span it.
+    Most of the tokenizer's time goes into normalising and splitting.  Plain
+    words need neither, so they go to its model directly, if a set of probes
+    shows that this gives the same ids.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        split = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: split.pre_tokenize_str(chr(i))[0][0] for i in range(33, 256) if chr(i).isalpha()}
         self.known: dict[bytes, bytes] = {}
+        probes = ["a", "The", "WORD", "straße", "Élève", "niño", "don", "internationalisation", "word.", "Été,", "end!!", "a|", "x###"]
+        whole = [self._ids(one.ids) for one in self._encoded(probes)]
+        self.direct = all(ids == self._plain(word) for word, ids in zip(probes, whole))
+
+    def _encoded(self, words: list[str]) -> list:
+        return self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+
+    @staticmethod
+    def _ids(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def _plain(self, word: str) -> bytes | None:
+        """Ids of a word of Latin letters with signs after it at most; None for any other."""
+        core = word.rstrip(SIGNS)
+        if not core.isalpha() or max(core) > "\xff":
+            return None
+        ids = self._ids([token.id for token in self.model.tokenize(core.lower().translate(self.letters))])
+        if len(core) == len(word):
+            return ids
+        signs = word[len(core):].encode()
+        if signs not in self.known:
+            self.known[signs] = self._ids(self._encoded([signs.decode()])[0].ids)
+        return ids + self.known[signs]
 
     def encode(self, text: str | None) -> bytes:
         words = (text or "").encode().split()
-        new = list({word for word in words if word not in self.known})
-        if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            self.known.update((word, array("I", one.ids).tobytes()) for word, one in zip(new, found))
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = {word: None for word in words if word not in self.known}
+        if self.direct:
+            for word in new:
+                new[word] = self._plain(word.decode())
+        rest = [word for word, ids in new.items() if ids is None]
+        if rest:
+            new.update((word, self._ids(one.ids)) for word, one in zip(rest, self._encoded([w.decode() for w in rest])))
+        self.known.update(new)
         return b"".join([self.known[word] for word in words])
 
 
