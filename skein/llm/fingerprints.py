@@ -26,6 +26,8 @@ from skein.session import read_table
 
 EXACT_LANES = 4
 SIGN_LANES = 128
+# Key ranges for each partition, which is hashed from them: many small ones even out.
+RANGES_PER_PART = 16
 _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -104,7 +106,8 @@ def with_next_text(documents: DataFrame, key: str = "doc_id", text: str = "text"
     spark = documents.sparkSession
     docs = documents.select(F.col(key).cast("bigint").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("body"),
                             F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63))).alias("place"))
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PART * parts
     shares = [i / ranges for i in range(1, ranges)] or [0.5]
     row = docs.agg(F.min("place"), F.percentile_approx("place", shares, 100 * ranges)).first()
     first, cuts = row[0], sorted({cut for cut in row[1] or [] if cut > row[0]})
@@ -114,7 +117,7 @@ def with_next_text(documents: DataFrame, key: str = "doc_id", text: str = "text"
     sent = F.array(F.struct(part.alias("part"), F.lit(0).alias("ahead")), F.struct(ahead.alias("part"), F.lit(1).alias("ahead")))
     dealt = (docs.withColumn("sent", F.explode(sent)).where("sent.part is not null")
              .select("sent.part", "sent.ahead", "place", "doc", "body")
-             .repartition(ranges, "part").sortWithinPartitions("part", "ahead", "place", "body"))
+             .repartition(parts, "part").sortWithinPartitions("part", "ahead", "place", "body"))
     return dealt.mapInArrow(_pair_up, "doc bigint, body string, next_body string")
 
 
