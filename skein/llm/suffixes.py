@@ -49,10 +49,10 @@ def remove_repeated_strings(documents: DataFrame, window: int = 200, key: str =
     """
     docs = documents.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
     by_gram, by_reach = Window.partitionBy("gram"), Window.partitionBy("gram", "reach")
-    places = (docs.where("doc is not null").mapInArrow(_place_lister(window), "doc bigint, gram bigint, reach bigint")
+    places = (docs.where("doc is not null").mapInArrow(_place_lister(window), "doc bigint, gram bigint, reach bigint, here int")
               .repartition("gram").sortWithinPartitions("gram", "reach")
               .withColumn("branches", F.min("reach").over(by_gram) != F.max("reach").over(by_gram))
-              .withColumn("times", F.count("*").over(by_reach)).withColumn("source", F.min("doc").over(by_reach)))
+              .withColumn("times", F.sum("here").over(by_reach)).withColumn("source", F.min("doc").over(by_reach)))
     repeated, shown = F.col("times") > 1, F.col("branches") & (F.col("doc") == F.col("source"))
     marks = places.where(repeated | shown).groupBy("doc").agg(
         F.collect_set(F.when(repeated, F.col("reach"))).alias("repeated"),
@@ -85,8 +85,10 @@ def _place_lister(window: int) -> Callable:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for chunk in textcode.chunks(batch.column(1)):
                 at = _places(chunk, window)
+                _, once, here = np.unique(packed(at.rows, at.contexts), return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[chunk.first + at.rows]), signed(at.grams), signed(at.contexts)], ["doc", "gram", "reach"])
+                    [pa.array(ids[chunk.first + at.rows[once]]), signed(at.grams[once]), signed(at.contexts[once]),
+                     pa.array(here.astype(np.int32))], ["doc", "gram", "reach", "here"])
     return run
 
 
