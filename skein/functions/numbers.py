@@ -31,3 +31,9 @@ def parse_finite_double(text) -> Column:
     d = c.try_cast("double")
     finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) < F.lit(float("inf")))
     return F.when(c.rlike(DECIMAL_PATTERN) & finite, d)
+
+
+def utc_hour(instant: str) -> "F.Column":
+    """The UTC hour that a timestamp lies in, whatever the session's time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.unix_micros(instant) - F.pmod(F.unix_micros(instant), hour))

@@ -153,6 +153,8 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     else:
         r = last
         frontier = log.read(r)
+        if check_cycles and on_negative_cycle == "raise" and not frontier.where("cyc").isEmpty():
+            raise NegativeCycleError("a negative-weight cycle is reachable from the sources")
     frontier = frontier.where(~F.col("cyc"))
     size = frontier.count()
 

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.numbers import utc_hour
+from skein.operators.store import LetterSummaryStore
 from skein.functions.text import FIELD_SEPARATORS, kept_words_a
 from skein.operators import text as tx
 from skein.operators.ranking import top_k, top_k_per_group
@@ -131,13 +133,18 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, term) AS INTEGER) AS rank
 FROM terms GROUP BY term ORDER BY line_count DESC, term LIMIT 20"""
 
 
+def _with_load_day(lines: DataFrame) -> DataFrame:
+    """Add the UTC ``day`` of loading."""
+    return lines.withColumn(
+        "day", F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int")))
+
+
 def daily_letter_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average word length per UTC load day and first letter.
 
     Columns ``day, letter, word_count, avg_length``.
     """
-    lines = corpus_text(_corpus(spark, tables_dir), ["loaded_at"]).withColumn(
-        "day", F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int")))
+    lines = _with_load_day(corpus_text(_corpus(spark, tables_dir), ["loaded_at"]))
     stats = tx.letter_length_stats(tx.words(lines, ["day"]), by=["day"])
     return tx.with_average(stats).select("day", "letter", "word_count", "avg_length")
 
@@ -237,20 +244,22 @@ def letter_stats_merge(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The stored summary covers lines loaded before ``cutoff`` (UTC), the batch
     the rest.  Columns ``letter, total_length, word_count, avg_length``.  With
-    ``out_dir`` the summaries are kept in a store keyed by batch and letter, so
-    merging the same batch twice replaces it instead of adding it again.
+    ``out_dir`` the summaries are kept in a store keyed by day of loading and
+    letter.  Merging a day again replaces it, so batches may overlap and a later
+    cutoff counts nothing twice.
     """
-    lines = corpus_text(_corpus(spark, tables_dir), ["loaded_at"])
-    cut = F.to_timestamp(F.lit(cutoff + "+00:00"))
-    older = tx.letter_length_stats(tx.words(lines.where(F.col("loaded_at") < cut)))
-    newer = tx.letter_length_stats(tx.words(lines.where(F.col("loaded_at") >= cut)))
+    lines = _with_load_day(corpus_text(_corpus(spark, tables_dir), ["loaded_at"]))
     if out_dir is None:
+        cut = F.to_timestamp(F.lit(cutoff + "+00:00"))
+        older, newer = (tx.letter_length_stats(tx.words(lines.where(side)))
+                        for side in (F.col("loaded_at") < cut, F.col("loaded_at") >= cut))
         merged = tx.merge_letter_stats(older, newer)
     else:
-        from skein.operators.store import LetterSummaryStore
-        store = LetterSummaryStore(spark, f"{out_dir}/letter_summary")
-        store.merge(f"before-{cutoff}", older)
-        store.merge(f"from-{cutoff}", newer)
+        days = tx.letter_length_stats(tx.words(lines, ["day"]), by=["day"])
+        cut_day = F.lit(cutoff[:10]).cast("date")
+        store = LetterSummaryStore(spark, f"{out_dir}/letter_summary_by_day")
+        store.merge_days(days.where(F.col("day") < cut_day))
+        store.merge_days(days.where(F.col("day") >= cut_day))
         merged = store.totals()
     return tx.with_average(merged).select("letter", "total_length", "word_count", "avg_length")
 
@@ -329,7 +338,7 @@ def hourly_top_terms(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFr
     the batch form of the streaming hourly report.
     """
     lines = corpus_text(_corpus(spark, tables_dir), ["loaded_at"]).withColumn(
-        "window_start", F.date_trunc("hour", "loaded_at"))
+        "window_start", utc_hour("loaded_at"))
     freq = tx.line_frequency(tx.line_terms(lines, ["window_start"]), by=["window_start"])
     ranked = top_k_per_group(freq, ["window_start"], [F.col("line_count").desc(), F.col("term")], k)
     return ranked.select("window_start", F.col("rank").cast("int"), "term", "line_count")

@@ -9,6 +9,8 @@ checkpoint root unless the caller passes ``state_dir``; a rerun with the same
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,16 +93,36 @@ def bfs_hop_distances(spark: SparkSession, tables_dir: str, source: int = 1,
                       state_dir: str | None = None) -> DataFrame:
     """Fewest links from ``source`` to every reachable node: ``node, hops``."""
     seeds = spark.createDataFrame([(source,)], "node bigint")
-    log_dir = state_dir or fresh_folder(spark, "bfs")
-    return gr.reachable(links_of(spark, tables_dir), seeds, log_dir)
+    links = links_of(spark, tables_dir)
+    return gr.reachable(links, seeds, _state_folder(links, state_dir, "bfs", source))
 
 
 # ----------------------------------------------------------------- routes
 
 
-def _routes(edges: DataFrame, sources, state_dir: str | None, **kw) -> DataFrame:
-    log_dir = state_dir or fresh_folder(edges.sparkSession, "routes")
-    return sp.shortest_routes(edges.select("src", "dst", "weight"), sources, log_dir, **kw)
+def _state_folder(edges: DataFrame, state_dir: str | None, name: str, *settings) -> str:
+    """Where a search keeps its rounds: a folder of its own for each input and setting.
+
+    A rerun below the same ``state_dir`` resumes the same search only, and other
+    edges or sources start afresh.
+    """
+    if state_dir is None:
+        return fresh_folder(edges.sparkSession, name)
+    hashed = F.xxhash64(*sorted(edges.columns)).cast("decimal(38,0)")
+    content = edges.agg(F.count("*"), F.sum(hashed)).first()
+    told = repr((sorted(edges.columns), *map(str, content), settings))
+    return f"{state_dir}/{name}-{hashlib.sha256(told.encode()).hexdigest()[:16]}"
+
+
+def _routes(edges: DataFrame, sources, state_dir: str | None, reverse: bool = False,
+            max_hops: int | None = None, **kw) -> DataFrame:
+    edges = edges.select("src", "dst", "weight")
+    starts = sources
+    if isinstance(sources, DataFrame) and state_dir is not None:
+        starts = [str(x) for x in sources.agg(
+            F.count("*"), F.sum(F.xxhash64(*sources.columns).cast("decimal(38,0)"))).first()]
+    log_dir = _state_folder(edges, state_dir, "routes", starts, reverse, max_hops)
+    return sp.shortest_routes(edges, sources, log_dir, reverse=reverse, max_hops=max_hops, **kw)
 
 
 def _route_rows(routes: DataFrame) -> DataFrame:
@@ -192,7 +214,7 @@ def unreachable_nodes(spark: SparkSession, tables_dir: str, source: int = 1,
     """Nodes of good edges that no walk from ``source`` reaches: ``node``."""
     edges = edges_of(spark, tables_dir)
     seeds = spark.createDataFrame([(source,)], "node bigint")
-    reached = gr.reachable(edges, seeds, state_dir or fresh_folder(spark, "reach"))
+    reached = gr.reachable(edges, seeds, _state_folder(edges, state_dir, "reach", source))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     return nodes.join(reached, "node", "left_anti")
 
@@ -205,7 +227,7 @@ def negative_cycle_nodes(spark: SparkSession, tables_dir: str, source: int = 1,
     itself is frozen.  Every node reachable from a frozen node is unbounded.
     """
     edges = edges_of(spark, tables_dir).select("src", "dst", "weight")
-    log_dir = state_dir or fresh_folder(spark, "negcycle")
+    log_dir = _state_folder(edges, state_dir, "negcycle", source)
     sp.shortest_routes(edges, [source], log_dir, on_negative_cycle="flag")
     frozen = sp.frozen_nodes(spark, log_dir).select("node").distinct()
     spread = gr.reachable(edges, frozen, f"{log_dir}/spread")

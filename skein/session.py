@@ -28,6 +28,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whichever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder below the shared root for one run of a job."""
     return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex}"

@@ -19,26 +19,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from skein.session import fresh_folder
+from skein.session import fresh_folder, is_folder
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string, loaded_at timestamp"
 
 
 @dataclass
 class StreamSource:
-    """Where a stream reads from: a folder, optionally narrowed by a file glob."""
+    """Where a stream reads from: a folder, optionally narrowed by a file glob.
+
+    If the folder has a folder of exactly that name, as a table of many part
+    files is, the stream reads the files in there.
+    """
 
     folder: str
     file_glob: str | None = None
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession, schema: str = LINE_SCHEMA) -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
+        reader, folder, glob = spark.readStream.schema(schema), self.folder, self.file_glob
+        if glob and is_folder(spark, f"{folder}/{glob}"):
+            folder, glob = f"{folder}/{glob}", None
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.folder)
+        return reader.parquet(folder)
 
 
 def table_source(tables_dir: str, table: str, source: StreamSource | None) -> StreamSource:

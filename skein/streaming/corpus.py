@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skein.functions.numbers import utc_hour
 from skein.functions.text import strip_line_residue
 from skein.operators import text as tx
 from skein.operators.store import UpsertLog
@@ -92,7 +93,7 @@ def stream_hourly_top_terms(spark: SparkSession, tables_dir: str, out_dir: str |
     """
     out = output_folder(spark, out_dir, "hourly-top")
     lines = _clean_stream(spark, tables_dir, source).withColumn(
-        "window_start", F.date_trunc("hour", "loaded_at"))
+        "window_start", utc_hour("loaded_at"))
     counts = tx.line_frequency(tx.line_terms(lines, ["window_start"]), by=["window_start"])
     top_log = UpsertLog(spark, f"{out}/top", ["window_start", "rank"])
 

@@ -94,6 +94,18 @@ def test_resume_after_round_limit(spark, scratch):
     assert resumed == _routes(G.shortest_route_report(spark, folder, source=0))
 
 
+def test_state_belongs_to_one_input(spark, scratch):
+    state = f"{scratch}/state"
+    folder = _edges_dir(spark, f"{scratch}/a", SAMPLE)
+    for source in (0, 2):
+        got = _routes(G.shortest_route_report(spark, folder, source=source, state_dir=state))
+        assert got == _routes(G.shortest_route_report(spark, folder, source=source))
+    loop = _edges_dir(spark, f"{scratch}/b", [(0, 1, 1), (1, 2, -5), (2, 1, 1)])
+    for _ in range(2):
+        with pytest.raises(sp.NegativeCycleError):
+            G.shortest_route_report(spark, loop, source=0, state_dir=state).collect()
+
+
 def _links_dir(spark, scratch, pairs, extra=()):
     lines = [f"{s} {d}" for s, d in pairs] + list(extra)
     return write_table(spark, scratch, "link_lines", line_rows(lines))

@@ -95,3 +95,9 @@ def test_similarity_stream_retracts_conflicting_ids(spark, scratch):
     got = {(r.id_a, r.id_b): r.jaccard for r in
            FS.stream_similarity_join(spark, folder, 0.5, f"{scratch}/out", src).collect()}
     assert got == {(2, 10): 0.75}
+
+
+def test_table_of_part_files(spark, small, scratch):
+    lines = spark.read.parquet(os.path.join(small, "corpus_lines.parquet"))
+    lines.repartition(3).write.parquet(f"{scratch}/corpus_lines.parquet")
+    _same(CS.stream_letter_stats(spark, scratch), C.word_length_report(spark, small))

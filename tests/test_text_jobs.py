@@ -80,7 +80,9 @@ def test_merging_a_batch_twice_counts_once(spark, scratch):
     out = f"{scratch}/out"
     first = {r.letter: r.total_length for r in C.letter_stats_merge(spark, folder, out).collect()}
     again = {r.letter: r.total_length for r in C.letter_stats_merge(spark, folder, out).collect()}
-    assert first == again == {"a": 10, "b": 4}
+    later = {r.letter: r.total_length for r in
+             C.letter_stats_merge(spark, folder, out, cutoff="2026-03-18 12:00:00").collect()}
+    assert first == again == later == {"a": 10, "b": 4}
 
 
 def test_late_lines_across_buckets(spark, scratch):
