@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -80,7 +81,10 @@ def fit(rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, rounds: int =
     levels = int(grades.max(initial=1)) + 1
     common = np.bincount(buckets, minlength=BUCKETS) >= LEAST_DOCUMENTS
     kept = common[buckets]
-    rows, (used, index) = rows[kept], np.unique(buckets[kept], return_inverse=True)
+    rows, used = rows[kept], np.flatnonzero(common & (np.bincount(buckets, minlength=BUCKETS) > 0))
+    index = np.zeros(BUCKETS, np.int32)
+    index[used] = np.arange(len(used))
+    index = index[buckets[kept]]
     weights = np.zeros(len(used))
     shares = np.bincount(grades, minlength=levels).cumsum()[:-1] / max(1, len(grades))
     shares = np.clip(shares, 1e-3, 1 - 1e-3)
@@ -122,8 +126,8 @@ def fit_grades(documents: DataFrame, grades: DataFrame, key: str = "doc_id", tex
     found = rated.mapInArrow(_token_lister, "grade int, buckets array<int>").toArrow()
     grade = found.column("grade").to_numpy().astype(np.int64)
     lists = found.column("buckets").combine_chunks()
-    sizes = np.array([len(x) for x in lists.to_numpy(zero_copy_only=False)], np.int64) if len(lists) else np.zeros(0, np.int64)
-    return fit(np.repeat(np.arange(len(grade)), sizes), np.asarray(lists.flatten()).astype(np.int64), grade)
+    sizes = pc.list_value_length(lists).to_numpy()
+    return fit(np.repeat(np.arange(len(grade), dtype=np.int32), sizes), lists.flatten().to_numpy(), grade)
 
 
 def _token_lister(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
