@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.session import materialize
+from skein.operators.frontier import RoundLog
+from skein.session import fresh_folder
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b", log_dir: str | None = None) -> DataFrame:
     """Name each linked node's component by its smallest node.
 
     ``edges`` links nodes ``a`` and ``b`` either way round; repeated edges,
@@ -18,14 +19,20 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Each round hangs the neighbours of every node under the smallest of them,
     first the larger neighbours and then the smaller ones, so that long chains
     shorten by a constant factor.  Rounds end when every node hangs directly
-    under its component's smallest node.  Rounds are written to the shared
-    folder, so a lost executor costs one round at most.
+    under its component's smallest node.  They are written to ``log_dir``, by
+    default a new folder below the shared root, so a lost executor costs one
+    round at most, and a stopped run over the same edges resumes there.
     """
     named = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
     nodes = named.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = materialize(named.where("a != b").select(
-        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct(), "links")
-    before = None
+    spark = edges.sparkSession
+    log = RoundLog(spark, log_dir or fresh_folder(spark, "components"), "node bigint, parent bigint")
+    turn = log.last_finished()
+    if turn is None:
+        turn = 0
+        log.write(0, named.where("a != b").select(
+            F.greatest("a", "b").cast("bigint").alias("node"), F.least("a", "b").cast("bigint").alias("parent")).distinct())
+    links, before = log.read(turn), None
     while True:
         both = links.union(links.select(F.col("parent").alias("node"), F.col("node").alias("parent")))
         least = both.groupBy("node").agg(F.min("parent").alias("least"))
@@ -38,7 +45,8 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
                    .select(F.explode(F.array(F.struct("node", F.col("least").alias("parent")),
                                              F.struct(F.col("parent").alias("node"), F.col("least").alias("parent")))).alias("e"))
                    .select("e.*").where("node != parent").distinct())
-        links = materialize(smaller, "links")
+        turn += 1
+        links = log.write(turn, smaller)
         after = links.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
         if after == before:
             break

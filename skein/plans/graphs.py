@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import graph as gr
 from skein.operators import paths as sp
+from skein.operators.components import connected_components
 from skein.operators.ranking import top_k
 from skein.session import fresh_folder, read_table
 from skein.sources.feeds import parse_edges, parse_links
@@ -349,3 +350,15 @@ bfs(node, hops) USING KEY (node) AS (
   WHERE cur.node IS NULL
   QUALIFY row_number() OVER (PARTITION BY l.dst) = 1)
 SELECT node, CAST(hops AS INTEGER) AS hops FROM bfs"""
+
+
+def link_components(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Weakly connected parts of the links between and within sites: ``node, component``.
+
+    A component is named by its smallest node.  With ``state_dir`` a stopped run
+    over the same links resumes from its last finished round.
+    """
+    sites = parse_links(read_table(spark, tables_dir, "site_link_lines")).good
+    links = links_of(spark, tables_dir).select("src", "dst").union(sites.select("src", "dst"))
+    return connected_components(links, "src", "dst", _state_folder(links, state_dir, "components"))
+

@@ -3,6 +3,7 @@
 import random
 
 from skein.operators.components import connected_components
+from skein.plans import graphs, sets
 
 
 def expected(edges):
@@ -30,3 +31,18 @@ def test_matches_union_find(spark):
     got = {r.node: r.component for r in connected_components(table).collect()}
     assert got == expected(edges)
     assert connected_components(table.limit(0)).collect() == []
+
+
+def test_links_and_similar_sets_of_the_tables(spark, sf0001, scratch):
+    links = [(r.src, r.dst) for r in graphs.links_of(spark, sf0001).collect()]
+    sites = graphs.parse_links(graphs.read_table(spark, sf0001, "site_link_lines")).good
+    links += [(r.src, r.dst) for r in sites.collect()]
+    for _ in range(2):  # the second run resumes from the first one's rounds
+        got = {r.node: r.component for r in graphs.link_components(spark, sf0001, f"{scratch}/state").collect()}
+        assert got == expected(links)
+
+    pairs = [(r.id_a, r.id_b) for r in sets.similar_pairs_report(spark, sf0001, t=0.8).collect()]
+    groups = expected(pairs)
+    for r in sets.similar_set_clusters(spark, sf0001).collect():
+        assert r.cluster_id == groups.get(r.set_id, r.set_id)
+        assert r.cluster_size == max(1, sum(c == r.cluster_id for c in groups.values()))
