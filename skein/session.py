@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Row count up to which a side of a join may be broadcast.  Every call site
 # that broadcasts first counts the side (or knows its size from an earlier
@@ -47,6 +48,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark))
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """``side`` marked for broadcast if its rows, which are counted, allow that.
+
+    For narrow tables, such as ids; with more rows the join shuffles.
+    """
+    return F.broadcast(side) if side.count() <= BROADCAST_MAX_ROWS else side
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder.
 
