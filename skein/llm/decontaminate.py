@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.session import BROADCAST_MAX_ROWS, materialize, read_table
+from skein.session import broadcast_if_small, materialize, read_table
 
 
 def _words(text: str) -> Column:
@@ -33,11 +33,6 @@ def _shingles(width: int) -> Column:
         F.sequence(F.lit(1), F.size(words) - width + 1), lambda i: F.concat_ws(" ", F.slice(words, i, width)))))
 
 
-def _small(side: DataFrame) -> DataFrame:
-    """``side`` marked for broadcast if its counted rows allow that."""
-    return F.broadcast(side) if side.count() <= BROADCAST_MAX_ROWS else side
-
-
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, width: int = 5, percent: int = 80,
                          key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """Pairs of a document and a benchmark item that it holds for the most part.
@@ -79,12 +74,12 @@ def _contained(docs: DataFrame, items: DataFrame, width: int, percent: int) -> D
                          .select("hash").distinct(), "sketch")
     words = docs.select("doc", _words("text").alias("words"))
     candidates = materialize(
-        words.select("doc", F.explode(_hashes(width)).alias("hash")).join(_small(sketch), "hash")
+        words.select("doc", F.explode(_hashes(width)).alias("hash")).join(broadcast_if_small(sketch), "hash")
         .select("doc").distinct(), "candidates")
-    again = docs.join(_small(candidates), "doc").select(
+    again = docs.join(broadcast_if_small(candidates), "doc").select(
         "doc", F.monotonically_increasing_id().alias("copy"), _words("text").alias("words"))
     wanted = materialize(of_items.join(sizes, "text_number"), "shingles")
-    return (again.select("doc", "copy", F.explode(_shingles(width)).alias("shingle")).join(_small(wanted), "shingle")
+    return (again.select("doc", "copy", F.explode(_shingles(width)).alias("shingle")).join(broadcast_if_small(wanted), "shingle")
             .groupBy("doc", "copy", "item", "text_number").agg(F.count("*").alias("n_found"), F.first("n_shingles").alias("n_shingles"))
             .where(F.col("n_found") * 100 >= F.col("n_shingles") * percent)
             .select("doc", "item", "n_shingles", "n_found", (F.col("n_found") / F.col("n_shingles")).alias("containment")))

@@ -28,7 +28,7 @@ from pyspark.sql import Window
 
 from skein.llm import textcode
 from skein.operators.components import connected_components
-from skein.session import materialize, read_table
+from skein.session import broadcast_if_small, materialize, read_table
 
 # Groups dealt for each group that has to agree, and the ratio of the sizes
 # that share one dealing, as a power of the similarity.
@@ -108,7 +108,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, similarity: tuple[in
     pairs = materialize(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "doc_a", "doc_b").distinct(),
                         "pairs")
     wanted = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).distinct()
-    texts = materialize(docs.join(wanted, "doc").groupBy("doc").agg(F.min("body").alias("body")), "texts")
+    texts = materialize(docs.join(broadcast_if_small(wanted), "doc").groupBy("doc").agg(F.min("body").alias("body")), "texts")
     with_texts = (pairs.join(texts.selectExpr("doc as doc_a", "body as body_a"), "doc_a")
                   .join(texts.selectExpr("doc as doc_b", "body as body_b"), "doc_b")
                   .select("a", "b", "body_a", "body_b"))
