@@ -138,7 +138,8 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the credentials in each document."""
     found = scan_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     spans = F.col("secrets")
-    count = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS[:3]]
+    kinds = F.transform(spans, lambda s: s["kind"])
+    count = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:3]]
     base = F.filter(spans, lambda s: s["kind"] != "entropy")
     return found.select("doc_id", *count, F.sha2(_listed(base), 256).alias("base_sha256"),
                         _listed(spans).alias("spans"))
