@@ -100,6 +100,15 @@ def test_join_equals_brute_force(spark, sets, t):
     assert approx <= set(got)
 
 
+def test_one_very_large_set_among_small_ones(spark, monkeypatch):
+    monkeypatch.setattr(sim, "RANK_RANGE", 7)
+    monkeypatch.setattr(sim, "ARRAY_TOKENS", 10)
+    sets = {1: set(range(300)), 2: set(range(20, 300)), 3: {1, 2, 3, 4}, 4: {1, 2, 3, 4, 5}, 5: {1, 900}, 6: {298, 299}}
+    members = spark.createDataFrame([(k, str(x)) for k, xs in sets.items() for x in xs], "set_id bigint, token string")
+    got = {(r.id_a, r.id_b): (r.jaccard, r.common) for r in sim.similarity_join(members, 0.8).collect()}
+    assert got == {(1, 2): (280 / 300, 280), (3, 4): (0.8, 4)}
+
+
 def test_approximate_join_reports_no_false_pairs(spark):
     folder = tempfile.mkdtemp(prefix="skein-approx-")
     lines = [f"{i} " + " ".join(f"t{(i * 7 + j) % 50}" for j in range(10)) for i in range(60)]
