@@ -42,11 +42,9 @@ from skein.session import partitioned_copy
 
 KEYS = ["source", "node"]
 
-# Routes carry their node sequence, so a frontier row is larger than a plain
-# key; the broadcast bound for frontiers is lower than the general one.
-FRONTIER_BROADCAST_ROWS = 200_000
-
-DEFAULT_MAX_ROUNDS = 10_000
+# Routes carry their node sequence, so a frontier is broadcast only while its
+# routes have at most this many nodes in all (8 bytes each).
+FRONTIER_BROADCAST_NODES = 4_000_000
 
 ROUTE_SCHEMA = "source bigint, node bigint, dist double, hops int, path array<bigint>, cyc boolean"
 
@@ -114,7 +112,7 @@ def improved_routes(candidates: DataFrame, history: DataFrame, check_cycles: boo
 
 def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_dir: str, *,
                     reverse: bool = False, max_hops: int | None = None,
-                    max_rounds: int = DEFAULT_MAX_ROUNDS, on_negative_cycle: str = "raise",
+                    max_rounds: int | None = None, on_negative_cycle: str = "raise",
                     resume: bool = True, base: DataFrame | None = None) -> DataFrame:
     """Best route from every source to every node it reaches.
 
@@ -156,16 +154,16 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
         if check_cycles and on_negative_cycle == "raise" and not frontier.where("cyc").isEmpty():
             raise NegativeCycleError("a negative-weight cycle is reachable from the sources")
     frontier = frontier.where(~F.col("cyc"))
-    size = frontier.count()
+    size, nodes = frontier.agg(F.count("*"), F.sum(F.size("path"))).first()
 
     try:
         while size > 0:
             if max_hops is not None and r >= max_hops:
                 break
-            if r >= max_rounds:
+            if max_rounds is not None and r >= max_rounds:
                 raise NoConvergenceError(f"routes still improving after {max_rounds} rounds")
             r += 1
-            side = F.broadcast(frontier) if size <= FRONTIER_BROADCAST_ROWS else frontier
+            side = F.broadcast(frontier) if nodes <= FRONTIER_BROADCAST_NODES else frontier
             history = log.read_all(upto=r - 1)
             if base is not None:
                 history = history.unionByName(base)
@@ -176,11 +174,12 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
                 cand = cand.join(frozen, KEYS, "left_anti")
             improved = improved_routes(cand, history, check_cycles)
             delta, counts = log.write(r, improved, live=F.count(F.when(~F.col("cyc"), 1)),
+                                      nodes=F.sum(F.size("path")),
                                       looped=F.count(F.when(F.col("cyc"), 1)))
             if counts["looped"] and on_negative_cycle == "raise":
                 raise NegativeCycleError("a negative-weight cycle is reachable from the sources")
             frontier = delta.where(~F.col("cyc"))
-            size = counts["live"]
+            size, nodes = counts["live"], counts["nodes"]
 
     finally:
         graph.unpersist()

@@ -132,7 +132,7 @@ def _route_rows(routes: DataFrame) -> DataFrame:
 
 def shortest_route_report(spark: SparkSession, tables_dir: str, source: int = 1,
                           out_dir: str | None = None, state_dir: str | None = None,
-                          max_rounds: int = sp.DEFAULT_MAX_ROUNDS) -> DataFrame:
+                          max_rounds: int = 10_000) -> DataFrame:
     """Cheapest route from ``source`` to every reachable node: ``node, dist, hops, route``.
 
     Fails on a reachable negative cycle or when the routes do not settle within
