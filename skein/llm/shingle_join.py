@@ -13,7 +13,9 @@ each member and yet no link between components is lost.
 
 Before texts are compared, a bitmap of each set bounds the difference from
 below: every shingle flips one of its bits, so two bitmaps never differ in more
-bits than the sets do in shingles.  Looser copies of one text fail that test.
+bits than the sets do in shingles.  Pairs that pass are tested again on bitmaps
+as long as the sets are large, so hardly any looser copy of a text gets as far
+as the comparison of texts.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import IntegerType
 
 from skein.llm import textcode
 from skein.operators.components import connected_components
@@ -59,10 +63,12 @@ def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int
     similarity = (numerator, denominator)
     docs = documents.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
     bitmap = ", ".join(f"{name} bigint" for name in BITMAP)
-    sets = materialize(docs.mapInArrow(_summary(width), f"doc bigint, n_shingles bigint, set bigint, {bitmap}"), "sets")
+    sets = materialize(docs.mapInArrow(_summary(width), f"doc bigint, n_shingles bigint, set bigint, {bitmap}, long_bits binary"), "sets")
     holders = materialize(sets.where("n_shingles > 0 and doc is not null").groupBy("set").agg(
-        F.min("doc").alias("doc"), F.min("n_shingles").alias("size"), *(F.min(name).alias(name) for name in BITMAP)),
-        "holders")
+        F.min("doc").alias("doc"), F.min("n_shingles").alias("size"), *(F.min(name).alias(name) for name in BITMAP),
+        F.min("long_bits").alias("long_bits")), "holders")
+    long_bits = holders.select("set", "long_bits")
+    holders = holders.drop("long_bits")
 
     by_key = Window.partitionBy("key")
     postings = materialize(
@@ -73,7 +79,7 @@ def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int
     about = [holders.select(*(F.col(name).alias(f"{name}_{side}") for name in holders.columns)) for side in "ab"]
     near_hub = (postings.where("set != hub").select(F.col("hub").alias("set_a"), F.col("set").alias("set_b")).distinct()
                 .join(about[0], "set_a").join(about[1], "set_b").where(_may_be_similar(similarity)))
-    links = _similar(near_hub, docs, width, similarity)
+    links = _similar(near_hub, long_bits, docs, width, similarity)
     found = materialize(connected_components(links), "components")
 
     placed = materialize(postings.join(found.withColumnRenamed("node", "set"), "set", "left").select(
@@ -84,7 +90,7 @@ def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int
              .join(about["ab".index(side)], f"set_{side}") for side in "ab"]
     apart = sides[0].join(sides[1], (sides[0]["key"] == sides[1]["key"]) & F.expr("set_a < set_b")
                           & F.expr("component_a != component_b") & _may_be_similar(similarity))
-    links = materialize(links.union(_similar(apart, docs, width, similarity)), "links")
+    links = materialize(links.union(_similar(apart, long_bits, docs, width, similarity)), "links")
 
     members = connected_components(links).join(holders.withColumnRenamed("set", "node"), "node")
     smallest = members.groupBy("component").agg(F.min("doc").alias("smallest"))
@@ -100,13 +106,41 @@ def _may_be_similar(similarity: tuple[int, int]) -> Column:
     numerator, denominator = similarity
     differ = sum((F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in BITMAP), F.lit(0))
     return ((F.least("size_a", "size_b") * denominator >= F.greatest("size_a", "size_b") * numerator)
-            & (differ * (denominator + numerator) <= (F.col("size_a") + F.col("size_b")) * (denominator - numerator)))
+            & _few_enough(differ, similarity))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, width: int, similarity: tuple[int, int]) -> DataFrame:
+def _few_enough(differ: Column, similarity: tuple[int, int]) -> Column:
+    """Whether similar sets ``a`` and ``b`` may have ``differ`` shingles that only one of them holds."""
+    numerator, denominator = similarity
+    return differ * (denominator + numerator) <= (F.col("size_a") + F.col("size_b")) * (denominator - numerator)
+
+
+def _folded(bits: bytes, size: int) -> int:
+    """A long bitmap as it would be with ``size`` bytes: halves are laid over each other."""
+    value, length = int.from_bytes(bits, "little"), len(bits)
+    while length > size:
+        length //= 2
+        value = (value >> 8 * length) ^ (value & ((1 << 8 * length) - 1))
+    return value
+
+
+def bits_apart(a: bytes, b: bytes) -> int:
+    """In how many bits two long bitmaps differ: never more than their sets do in shingles."""
+    size = min(len(a), len(b))
+    return (_folded(a, size) ^ _folded(b, size)).bit_count()
+
+
+def _bits_apart(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([bits_apart(one, two) for one, two in zip(a, b)], dtype="int32")
+
+
+def _similar(pairs: DataFrame, long_bits: DataFrame, docs: DataFrame, width: int,
+             similarity: tuple[int, int]) -> DataFrame:
     """Those ``a, b`` among pairs of sets whose texts have similar enough shingles."""
-    pairs = materialize(pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "doc_a", "doc_b").distinct(),
-                        "pairs")
+    pairs = pairs.select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "doc_a", "doc_b", "size_a", "size_b").distinct()
+    differ = F.pandas_udf(_bits_apart, IntegerType())("bits_a", "bits_b")
+    pairs = materialize(pairs.join(long_bits.toDF("a", "bits_a"), "a").join(long_bits.toDF("b", "bits_b"), "b")
+                        .where(_few_enough(differ, similarity)).select("a", "b", "doc_a", "doc_b"), "pairs")
     wanted = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc")).distinct()
     texts = materialize(docs.join(broadcast_if_small(wanted), "doc").groupBy("doc").agg(F.min("body").alias("body")), "texts")
     with_texts = (pairs.join(texts.selectExpr("doc as doc_a", "body as body_a"), "doc_a")
@@ -127,6 +161,18 @@ def _set_ids(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return textcode.mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64))
 
 
+def long_bitmaps(hashes: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A bitmap of each set with two to four bits for each shingle, which flips one of them."""
+    sizes = np.diff(edges)
+    bits = 2 << np.ceil(np.log2(np.maximum(sizes, 32))).astype(np.int64)
+    starts = np.r_[0, np.cumsum(bits)]
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    at = starts[owner] + (hashes & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
+    flips = np.packbits((np.bincount(at, minlength=starts[-1]) & 1).astype(np.uint8)).tobytes()
+    ends = (starts // 8).tolist()
+    return pa.array([flips[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+
+
 def _summary(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,8 +183,9 @@ def _summary(width: int) -> Callable:
                 bitmap = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(BITMAP))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, chunk.last - chunk.first), pa.array(np.diff(edges)),
-                     pa.array(_set_ids(hashes, edges).view(np.int64)), *(pa.array(one) for one in bitmap.T.copy())],
-                    ["doc", "n_shingles", "set", *BITMAP])
+                     pa.array(_set_ids(hashes, edges).view(np.int64)), *(pa.array(one) for one in bitmap.T.copy()),
+                     long_bitmaps(hashes, edges)],
+                    ["doc", "n_shingles", "set", *BITMAP, "long_bits"])
     return run
 
 

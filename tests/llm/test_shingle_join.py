@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from skein.llm.shingle_join import similar_document_groups
+from skein.llm.shingle_join import bits_apart, long_bitmaps, similar_document_groups
 
 SCHEMA = "doc_id bigint, text string, component int, n_shingles string"
 
@@ -67,3 +68,16 @@ def test_odd_keys_and_no_rows(spark):
     got = sorted((r.doc_id or 0, r.component or 0) for r in similar_document_groups(table).collect())
     assert got == [(0, 0), (5, 5), (5, 5), (9, 5)]
     assert similar_document_groups(table.limit(0)).collect() == []
+
+
+def test_long_bitmaps_bound_the_difference():
+    draw = np.random.default_rng(3)
+    pool = draw.integers(0, 1 << 63, 3000, dtype=np.uint64)
+    sets = [np.unique(draw.choice(pool, size)) for size in (0, 1, 40, 700, 1000, 1100, 2900)]
+    bitmaps = long_bitmaps(np.concatenate(sets), np.cumsum([0, *map(len, sets)])).to_pylist()
+    for one, a in zip(sets, bitmaps):
+        for two, b in zip(sets, bitmaps):
+            assert bits_apart(a, b) <= len(np.setxor1d(one, two))
+    close = np.r_[pool[:1000], pool[1500:1600]]
+    a, b = long_bitmaps(np.r_[pool[:1000], close], np.array([0, 1000, 2100])).to_pylist()
+    assert 80 <= bits_apart(a, b) <= 100
