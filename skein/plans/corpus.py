@@ -23,7 +23,7 @@ from skein.operators.store import LetterSummaryStore
 from skein.functions.text import FIELD_SEPARATORS, kept_words_a
 from skein.operators import text as tx
 from skein.operators.ranking import top_k, top_k_per_group
-from skein.session import read_table
+from skein.session import broadcast_if_small, materialize, read_table
 from skein.sources.lines import clean_corpus, corpus_text, distinct_lines
 from skein.sources.textfiles import write_report
 
@@ -109,6 +109,13 @@ SELECT letter, CAST(sum(length) AS DOUBLE) / count(*) AS avg_length,
 FROM words GROUP BY letter"""
 
 
+def most_frequent_terms(lines: DataFrame, k: int) -> DataFrame:
+    """The ``k`` terms on the most of ``lines``: ``rank, term, line_count``; ties by term."""
+    freq = tx.line_frequency(tx.line_terms(lines))
+    return top_k(freq, [F.col("line_count").desc(), F.col("term")], k).select(
+        F.col("rank").cast("int"), "term", "line_count")
+
+
 def top_terms_report(spark: SparkSession, tables_dir: str, k: int = TOP_K,
                      out_dir: str | None = None) -> DataFrame:
     """The ``k`` terms on the most lines: ``rank, term, line_count``.
@@ -119,9 +126,7 @@ def top_terms_report(spark: SparkSession, tables_dir: str, k: int = TOP_K,
     """
     if k < 0:
         raise ValueError(f"k must be >= 0, got {k}")
-    freq = tx.line_frequency(tx.line_terms(corpus_text(_corpus(spark, tables_dir))))
-    result = top_k(freq, [F.col("line_count").desc(), F.col("term")], k).select(
-        F.col("rank").cast("int"), "term", "line_count")
+    result = most_frequent_terms(corpus_text(_corpus(spark, tables_dir)), k)
     if out_dir is not None:
         write_report(result, f"{out_dir}/report", "top_terms")
     return result
@@ -331,6 +336,66 @@ SELECT file_name, CAST(rank AS INTEGER) AS rank, term, line_count FROM (
   FROM freq) WHERE rank <= 5"""
 
 
+def file_key_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per file the ``k`` terms that set it apart: ``file_name, rank, term, line_count, score``.
+
+    A term scores its number of lines times the logarithm of how many times
+    more files there are than files that hold it.  Ties, to six decimals, go by term.
+    """
+    lines = corpus_text(_corpus(spark, tables_dir), ["file_name"])
+    freq = materialize(tx.line_frequency(tx.line_terms(lines, ["file_name"]), by=["file_name"]), "file-terms")
+    files = freq.select("file_name").distinct().count()
+    spread = freq.groupBy("term").agg(F.count("*").alias("file_count"))
+    scored = freq.join(spread, "term").withColumn("score", F.col("line_count") * F.ln(F.lit(files) / F.col("file_count")))
+    ranked = top_k_per_group(scored, ["file_name"], [F.round("score", 6).desc(), F.col("term")], k)
+    return ranked.select("file_name", F.col("rank").cast("int"), "term", "line_count", "score")
+
+
+FILE_KEY_TERMS_SQL = "WITH " + TERMS_SQL + """,
+freq AS (SELECT file_name, term, count(*) AS line_count FROM terms GROUP BY 1, 2),
+scored AS (
+  SELECT file_name, term, line_count,
+         line_count * ln((SELECT count(DISTINCT file_name) FROM freq) / count(*) OVER (PARTITION BY term)) AS score
+  FROM freq)
+SELECT file_name, CAST(rank AS INTEGER) AS rank, term, line_count, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, term) AS rank FROM scored)
+WHERE rank <= 10"""
+
+
+def _pair_counts(terms: DataFrame, kept: DataFrame) -> DataFrame:
+    """``term_a, term_b, line_count`` of the ``kept`` terms that share lines."""
+    per_line = (terms.join(broadcast_if_small(kept.select("term")), "term")
+                .groupBy("line_id").agg(F.array_sort(F.collect_list("term")).alias("all")))
+    firsts = per_line.select("all", F.posexplode("all").alias("place", "term_a"))
+    pairs = firsts.select("term_a", F.explode(F.expr("slice(all, place + 2, size(all))")).alias("term_b"))
+    return pairs.groupBy("term_a", "term_b").agg(F.count("*").alias("line_count"))
+
+
+def term_cooccurrence(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` pairs of terms on the most lines: ``rank, term_a, term_b, line_count``.
+
+    No pair is on more lines than its rarer term.  So the pairs of a few very
+    frequent terms are counted first, and then only terms that are on as many
+    lines as the ``k``-th of those pairs can still matter.  Ties go by term.
+    """
+    terms = materialize(tx.line_terms(corpus_text(_corpus(spark, tables_dir))), "line-terms")
+    freq = materialize(tx.line_frequency(terms), "term-counts")
+    order = [F.col("line_count").desc(), F.col("term_a"), F.col("term_b")]
+    frequent = freq.orderBy(F.col("line_count").desc(), "term").limit(int((2 * k) ** 0.5) + 50)
+    found = top_k(_pair_counts(terms, frequent), order, k).agg(F.count("*"), F.min("line_count")).first()
+    least = found[1] if found[0] == k and k else 1
+    best = top_k(_pair_counts(terms, freq.where(F.col("line_count") >= least)), order, k)
+    return best.select(F.col("rank").cast("int"), "term_a", "term_b", "line_count")
+
+
+TERM_COOCCURRENCE_SQL = "WITH " + TERMS_SQL + """,
+pairs AS (
+  SELECT a.term AS term_a, b.term AS term_b, count(*) AS line_count
+  FROM terms a JOIN terms b ON a.line_id = b.line_id AND a.term < b.term GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY line_count DESC, term_a, term_b) AS INTEGER) AS rank, term_a, term_b, line_count
+FROM pairs ORDER BY line_count DESC, term_a, term_b LIMIT 100"""
+
+
 def hourly_top_terms(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Per UTC hour of loading the ``k`` terms on the most lines loaded in it.
 

@@ -18,7 +18,7 @@ from skein.operators import graph as gr
 from skein.operators import paths as sp
 from skein.operators.components import connected_components
 from skein.operators.ranking import top_k
-from skein.session import fresh_folder, read_table
+from skein.session import fresh_folder, materialize, read_table
 from skein.sources.feeds import parse_edges, parse_links
 from skein.sources.shared import order_graph_edges
 from skein.sources.textfiles import write_report
@@ -130,6 +130,11 @@ def _route_rows(routes: DataFrame) -> DataFrame:
     return sp.route_report(routes)
 
 
+def routes_from(edges: DataFrame, source: int) -> DataFrame:
+    """Cheapest route from ``source`` to every node that ``edges`` reach: ``node, dist, hops, route``."""
+    return _route_rows(_routes(edges, [source], None))
+
+
 def shortest_route_report(spark: SparkSession, tables_dir: str, source: int = 1,
                           out_dir: str | None = None, state_dir: str | None = None,
                           max_rounds: int = 10_000) -> DataFrame:
@@ -146,7 +151,7 @@ def shortest_route_report(spark: SparkSession, tables_dir: str, source: int = 1,
         state_dir = state_dir or f"{out_dir}/state"
     result = _route_rows(_routes(parsed.good, [source], state_dir, max_rounds=max_rounds))
     if out_dir is not None:
-        write_report(result, f"{out_dir}/report", "routes", single_file=True)
+        write_report(result, f"{out_dir}/report", "routes", num_files=1)
     return result
 
 
@@ -202,6 +207,30 @@ def nodes_within_distance(spark: SparkSession, tables_dir: str, source: int = 1,
     return routes.where(F.col("dist") <= F.lit(float(budget))).select("node", "dist")
 
 
+# Roads loaded from this instant on are new in the route change report.
+NEW_ROADS = "2026-03-16 00:00:00"
+LEAST_GAIN = 1e-6
+
+
+def route_change_report(spark: SparkSession, tables_dir: str, source: int = 1, since: str = NEW_ROADS) -> DataFrame:
+    """Nodes that edges loaded ``since`` (UTC) bring into reach or closer: ``node, old_dist, new_dist``.
+
+    ``old_dist`` is null for nodes out of reach before.  The second search
+    starts from the old routes that end where a new edge begins, so only what
+    the new edges improve is searched again.  Fails on a reachable negative cycle.
+    """
+    lines = read_table(spark, tables_dir, "edge_lines")
+    is_new = F.col("loaded_at") >= F.to_timestamp(F.lit(since + "+00:00"))
+    old = materialize(_routes(parse_edges(lines.where(~is_new)).good, [source], None), "old-routes")
+    starts = parse_edges(lines.where(is_new)).good.select(F.col("src").alias("node")).distinct()
+    now = sp.shortest_routes(parse_edges(lines).good, old.join(starts, "node", "left_semi"),
+                             fresh_folder(spark, "routes"), base=old)
+    before = old.select("node", F.col("dist").alias("old_dist"))
+    return (now.select("node", F.col("dist").alias("new_dist")).join(before, "node", "left")
+            .where(F.col("old_dist").isNull() | (F.col("new_dist") < F.col("old_dist") - LEAST_GAIN))
+            .select("node", "old_dist", "new_dist"))
+
+
 def shortest_path_tree(spark: SparkSession, tables_dir: str, source: int = 1,
                        state_dir: str | None = None) -> DataFrame:
     """Parent of every reached node on its chosen route: ``node, parent, dist, hops``."""

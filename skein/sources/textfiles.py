@@ -11,10 +11,10 @@ are in order and rows are in order within each file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skein.operators.ranking import global_row_number
+from skein.session import broadcast_if_small, materialize
 from skein.sources.feeds import Parsed, parse_edges, parse_links, parse_sets
 
 
@@ -23,19 +23,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's line reader splits on LF, CR LF or CR and drops the line break.
     ``line_no`` numbers the lines of each file from 1 and ``line_id`` numbers
-    all lines read.  Both come from a distributed row numbering over (file,
-    split start, position in split), so a large file is never read by one task.
+    all lines, with files in order of their names.  A first pass counts the lines
+    of each file split, and these counts tell where a split's numbers start, so
+    text is neither sorted nor shuffled.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"))
-    numbered = global_row_number(raw, ["file_name", "_block", "_pos"], "line_id")
-    firsts = numbered.groupBy("file_name").agg(F.min("line_id").alias("_first"))
-    return (numbered.join(firsts, "file_name")
-            .select("line_id", "file_name",
-                    (F.col("line_id") - F.col("_first") + 1).alias("line_no"), "line"))
+    splits = raw.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = materialize(splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+        F.coalesce(F.sum("_lines").over(earlier_in_file), F.lit(0)).alias("_before_in_file")), "splits")
+    place = F.col("_pos") - F.col("_first") + 1
+    return raw.join(broadcast_if_small(starts), ["file_name", "_block"]).select(
+        (F.col("_before") + place).alias("line_id"), "file_name", (F.col("_before_in_file") + place).alias("line_no"), "line")
 
 
 def read_edge_file(spark: SparkSession, path: str) -> Parsed:
@@ -74,25 +79,16 @@ LAYOUTS = {
 }
 
 
-def report_lines(df: DataFrame, layout: str) -> DataFrame:
-    """The report as an ordered single ``value`` column (the text of each line)."""
-    fmt, keys = LAYOUTS[layout]
-    return df.select(*keys, fmt().alias("value")).orderBy(*keys).select("value")
-
-
-def write_report(df: DataFrame, path: str, layout: str, single_file: bool = False) -> None:
+def write_report(df: DataFrame, path: str, layout: str, num_files: int | None = None) -> None:
     """Write ``df`` as an ordered text report in ``layout`` to ``path`` (replacing it).
 
-    With ``single_file`` the sorted rows are concatenated into one part file;
-    ``coalesce(1)`` keeps the global order because it reads the sorted
-    partitions in sequence.
+    ``num_files`` is the most files that the report is spread over; by default
+    Spark chooses.  Read in order of their names, the files hold the report in order.
     """
-    lines = report_lines(df, layout)
-    if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("overwrite").text(path)
-
-
-def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back as ordered lines (part files in name order)."""
-    return spark.read.text(path)
+    fmt, keys = LAYOUTS[layout]
+    rows = df.select(*keys, fmt().alias("value"))
+    if num_files is None:
+        rows = rows.orderBy(*keys)
+    else:
+        rows = rows.repartitionByRange(num_files, *keys).sortWithinPartitions(*keys)
+    rows.select("value").write.mode("overwrite").text(path)

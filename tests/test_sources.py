@@ -45,7 +45,7 @@ def test_report_layouts(spark, scratch):
     assert [r.value for r in spark.read.text(f"{scratch}/pairs").collect()] == [
         "(1,2)\t1.0", "(1,10)\t0.75", "(10,2)\t0.5"]
     routes = spark.createDataFrame([(3, 1e7, "0->3"), (0, 0.0, "0")], "node long, dist double, route string")
-    write_report(routes.withColumn("hops", F.lit(1)), f"{scratch}/routes", "routes", single_file=True)
+    write_report(routes.withColumn("hops", F.lit(1)), f"{scratch}/routes", "routes", num_files=1)
     files = [f for f in os.listdir(f"{scratch}/routes") if f.startswith("part-")]
     assert len(files) == 1
     assert [r.value for r in spark.read.text(f"{scratch}/routes").collect()] == ["0\t0.0\t0", "3\t1.0E7\t0->3"]
