@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,38 +32,53 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_KEY = re.compile(r"[0-9a-f]{32,}")
 
 # A candidate string, its window, and the bits per character from which a
-# window counts as random, for strings of hexadecimal and of mixed characters.
+# window counts as random, for windows of hexadecimal and of mixed characters,
+# and for runs of digits alone.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 HEX_BITS = 3.0
 MIXED_BITS = 3.7
+DIGIT_BITS = 2.5
+
+# Letters that often follow each letter in words of European languages.  Runs of
+# letters alone are random if many pairs in a window are none of these, as long
+# words have as many different letters as a key.
+FOLLOWERS = {
+    "a": "bcdfgiklmnprstuvwy", "b": "aeilorsu", "c": "aehikloqrstu", "d": "adeiorsu", "e": "abcdefgilmnprstuvwxy",
+    "f": "aefilortu", "g": "aeghilnorsu", "h": "aeilmnortuw", "i": "abcdefgklmnoprstvz", "j": "aeou",
+    "k": "aeilnorstu", "l": "adefiklmostuy", "m": "abeimopsu", "n": "acdefgiknostuvz", "o": "bcdfgiklmnoprstuvwy",
+    "p": "aehiloprstu", "q": "u", "r": "abcdefgiklmnorstuvyz", "s": "acehiklmnopqstuw", "t": "aehilorstuwyz",
+    "u": "abcdefgilmnprst", "v": "aeior", "w": "aehinors", "x": "aceipt", "y": "aeilmnopst", "z": "aeioutwz",
+}
+ODD_PAIRS = 7
 
 # Strings that look random but are public: identifiers with a fixed layout,
-# placeholders, and paths.
+# times, placeholders, parts of the sample key in Amazon's manuals, and names made
+# of words.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    r"(19|20)\d\d(0[1-9]|1[0-2])(0[1-9]|[12]\d|3[01])([01]\d|2[0-3])([0-5]\d){2}\d*",
     r".*(?i:example|placeholder|changeme|your[-_]).*",
-    r"/?([A-Za-z]+[/_-])+[A-Za-z]*",
+    r"wJalrXUtnFEMI|K7MDENG",
+    r"(([A-Z]?[a-z]+|[A-Z]+)[_-])+([A-Z]?[a-z]+|[A-Z]+)?",
 )
 
 SPANS = StructField("secrets", ArrayType(StructType([
     StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])))
 
+_HEX_RUN = re.compile("[0-9a-fA-F]{%d,}" % WINDOW)
+_RUN = re.compile("[A-Za-z0-9]{%d,}" % WINDOW)
 _STEP = [n * math.log2(n) if n else 0.0 for n in range(WINDOW + 1)]
 
 
-def random_span(word: str) -> tuple[int, int] | None:
-    """From the first to the last window of ``word`` whose characters look random.
+def _entropies(word: str) -> Iterator[tuple[int, float]]:
+    """Start and bits per character of each window of ``word``.
 
-    Only strings that mix digits with letters are judged.  The entropy of a
-    window follows from the sum of ``n log n`` over its character counts, which
-    a step changes in two terms.
+    The entropy of a window follows from the sum of ``n log n`` over its
+    character counts, which a step changes in two terms.
     """
-    if not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
-        return None
-    bits = HEX_BITS if re.fullmatch("[0-9a-fA-F]+", word) else MIXED_BITS
     counts: Counter = Counter()
-    total, found = 0.0, None
+    total = 0.0
     for i, char in enumerate(word):
         if i >= WINDOW:
             old = word[i - WINDOW]
@@ -69,9 +86,60 @@ def random_span(word: str) -> tuple[int, int] | None:
             counts[old] -= 1
         total += _STEP[counts[char] + 1] - _STEP[counts[char]]
         counts[char] += 1
-        if i >= WINDOW - 1 and math.log2(WINDOW) - total / WINDOW >= bits:
-            found = (found[0] if found else i - WINDOW + 1, i + 1)
-    return found
+        if i >= WINDOW - 1:
+            yield i - WINDOW + 1, math.log2(WINDOW) - total / WINDOW
+
+
+def random_windows(word: str) -> list[int]:
+    """Starts of the windows of ``word`` whose characters look random.
+
+    Each window is judged by its own class of characters, so that a label or a
+    path before a key doesn't change what the key has to reach.
+    """
+    found = set()
+    if re.search("[0-9]", word) and re.search("[A-Za-z]", word):
+        hexadecimal = {i for m in _HEX_RUN.finditer(word) for i in range(m.start(), m.end() - WINDOW + 1)}
+        found.update(i for i, bits in _entropies(word) if bits >= (HEX_BITS if i in hexadecimal else MIXED_BITS))
+    for run in _RUN.finditer(word):
+        if run[0].isdigit():
+            found.update(run.start() + i for i, bits in _entropies(run[0]) if bits >= DIGIT_BITS)
+        elif run[0].isalpha():
+            low = run[0].lower()
+            odd = [0, *accumulate(b not in FOLLOWERS[a] for a, b in zip(low, low[1:]))]
+            found.update(run.start() + i for i, bits in _entropies(low)
+                         if bits >= HEX_BITS and odd[i + WINDOW - 1] - odd[i] >= ODD_PAIRS)
+    return sorted(found)
+
+
+def random_span(word: str) -> tuple[int, int] | None:
+    """From the first to the last window of ``word`` whose characters look random."""
+    starts = random_windows(word)
+    return (starts[0], starts[-1] + WINDOW) if starts else None
+
+
+def random_runs(word: str, allowed: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Spans of ``word`` that hold random windows, widened to whole runs of letters and digits.
+
+    Strings that ``allowed`` matches have none.
+    """
+    starts = random_windows(word)
+    if not starts:
+        return
+    public = [(0, len(word))] if allowed.fullmatch(word) else []
+    for low, high in zip([0, *(end for _, end in public)], [*(start for start, _ in public), len(word)]):
+        hits = starts[bisect_left(starts, low - WINDOW // 2):bisect_right(starts, high - WINDOW // 2)]
+        if high - low < WINDOW // 2 or not hits:
+            continue
+        start, end = max(low, hits[0]), min(high, hits[-1] + WINDOW)
+        while start > low and word[start - 1] not in "=/_-":
+            start -= 1
+        while end < high and word[end] not in "=/_-":
+            end += 1
+        while start < end and word[start] in "=/":
+            start += 1
+        while start < end and word[end - 1] == "/":
+            end -= 1
+        yield start, end
 
 
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
@@ -80,9 +148,7 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX_KEY.finditer(text)]
     for m in CANDIDATE.finditer(text):
-        span = random_span(m[0])
-        if span and not allowed.fullmatch(m[0]):
-            found.append(("entropy", m.start() + span[0], m.start() + span[1]))
+        found += [("entropy", m.start() + start, m.start() + end) for start, end in random_runs(m[0], allowed)]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
@@ -91,7 +157,8 @@ def scan_secrets(documents: DataFrame, allowed: Iterable[str] = ALLOWED, text: s
     """Add ``secrets``, the ``(kind, start, end)`` spans of credentials in ``text``.
 
     Null and empty texts have none.  ``allowed`` lists patterns of strings that
-    randomness alone must not report; findings by shape always stay.  With
+    randomness alone must not report;
+    findings by shape always stay.  With
     ``redact``, that string replaces each run of overlapping findings in the
     text.  All other columns and repeated rows are kept as they are; a column
     that is called ``secrets`` is replaced.
