@@ -120,12 +120,13 @@ def random_span(word: str) -> tuple[int, int] | None:
 def random_runs(word: str, allowed: re.Pattern) -> Iterator[tuple[int, int]]:
     """Spans of ``word`` that hold random windows, widened to whole runs of letters and digits.
 
-    Strings that ``allowed`` matches have none.
+    The parts between ``=`` and ``/`` that ``allowed`` matches are left out, and
+    what lies between them needs half a random window at least.
     """
     starts = random_windows(word)
     if not starts:
         return
-    public = [(0, len(word))] if allowed.fullmatch(word) else []
+    public = [m.span() for m in re.finditer("[^=/]+", word) if allowed.fullmatch(m[0])]
     for low, high in zip([0, *(end for _, end in public)], [*(start for start, _ in public), len(word)]):
         hits = starts[bisect_left(starts, low - WINDOW // 2):bisect_right(starts, high - WINDOW // 2)]
         if high - low < WINDOW // 2 or not hits:
@@ -157,7 +158,7 @@ def scan_secrets(documents: DataFrame, allowed: Iterable[str] = ALLOWED, text: s
     """Add ``secrets``, the ``(kind, start, end)`` spans of credentials in ``text``.
 
     Null and empty texts have none.  ``allowed`` lists patterns of strings that
-    randomness alone must not report;
+    randomness alone must not report, as they stand between ``=`` and ``/``;
     findings by shape always stay.  With
     ``redact``, that string replaces each run of overlapping findings in the
     text.  All other columns and repeated rows are kept as they are; a column
