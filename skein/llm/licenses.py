@@ -1,17 +1,20 @@
 """License notices in texts, found by conditional compression.
 
-A block of text that repeats a notice compresses much better when the
-compressor already knows the notice.  Each candidate block is compressed alone
-and with each template as a raw zstandard dictionary, and the template that
-saves most is confirmed word by word: wording may vary, names and versions may
-not.
+Words that a notice is known by show where it may stand.  A window of the
+notice's length around them is compared word by word: wording may vary, names
+and versions may not.  What was found compresses much better when the
+compressor already knows the notice, as a raw zstandard dictionary.  Letter
+case, line breaks and comment signs don't count.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -41,21 +44,43 @@ NOTICES = {
 WORDING = frozenset("a an and are by code dedicated file in is it licence licensed license of or program "
                     "project released software terms text the this to under version work".split())
 
-HINT = r"(?i)licen[cs]e|public domain|\bCC0\b"
-# Saved share of the compressed size from which a template is worth a comparison.
+# Words that tell long license texts apart; there, others may differ up to a share.
+NAMES = frozenset("affero apache endorse general gnu later lesser library mozilla subject".split())
+MOST_CHANGED = 0.2
+
+# Saved share of the compressed size from which a window counts as the notice.
 LEAST_SAVING = 0.2
 
-_BLOCK = re.compile(r"\S[^\n]*?(?:[.!?](?=\s|$)|(?=\n|$))")
 _WORD = re.compile(r"\w+(?:\.\d+)*")
 
 
-def wording_differences(block: str, notice: str) -> list[str] | None:
-    """Words by which the notice in ``block`` departs from ``notice``.
+class Template(NamedTuple):
+    """A notice in lower-case words, with the words that have to be the same."""
 
-    Text before and after the notice doesn't count.  None if a license's name
-    or version differs, so that the block states something else.
-    """
-    words, wanted = (_WORD.findall(text.lower()) for text in (block, notice))
+    license: str
+    words: list[str]
+    fixed: frozenset[str]
+    long: bool
+
+
+def _lower(text: str) -> str:
+    """Lower case with every character in its place; only U+0130 would become two."""
+    return text.replace("\u0130", "i").lower()
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(_lower(text))
+
+
+def _template(name: str, text: str, long: bool) -> Template:
+    words = _words(text)
+    numbers = {b for a, b in zip(words, words[1:]) if a in ("version", "v") and b[0].isdigit()}
+    fixed = (NAMES & set(words)) | numbers if long else set(words) - WORDING
+    return Template(name, words, frozenset(fixed), long)
+
+
+def _compared(words: list[str], wanted: list[str]) -> tuple[int, int, list[str]] | None:
+    """First and last common word, and all words that differ between or are missing."""
     steps = difflib.SequenceMatcher(None, words, wanted, autojunk=False).get_opcodes()
     same = [i for i, step in enumerate(steps) if step[0] == "equal"]
     if not same:
@@ -64,45 +89,108 @@ def wording_differences(block: str, notice: str) -> list[str] | None:
     for i, (kind, a, b, c, d) in enumerate(steps):
         if kind != "equal":
             changed += wanted[c:d] + (words[a:b] if same[0] < i < same[-1] else [])
-    return changed if WORDING.issuperset(changed) else None
+    return steps[same[0]][1], steps[same[-1]][2], changed
+
+
+def wording_differences(block: str, notice: str) -> list[str] | None:
+    """Words by which the notice in ``block`` departs from ``notice``.
+
+    Text before and after the notice doesn't count.  None if a license's name
+    or version differs, so that the block states something else.
+    """
+    found = _compared(_words(block), _words(notice))
+    return found[2] if found and WORDING.issuperset(found[2]) else None
+
+
+def _hints(templates: list[Template]) -> dict[tuple[str, str], list[tuple[int, int]]]:
+    """Templates, and places in them, by pairs of words that hold a name or another telling word."""
+    hints = defaultdict(list)
+    for number, one in enumerate(templates):
+        for place, pair in enumerate(zip(one.words, one.words[1:])):
+            if any(word.isalpha() and word not in WORDING and (len(word) > 8 or not one.long) for word in pair):
+                for known in {pair, tuple("licence" if word == "license" else word for word in pair)}:
+                    hints[known].append((number, place))
+    return dict(hints)
+
+
+def _matched(words: list[str], start: int, one: Template) -> tuple[int, int, list[str]] | None:
+    """Where ``one`` stands in ``words`` near ``start``, and how it differs."""
+    size = len(one.words)
+    for slack in (3 + size // 4, 1, 0):
+        low = max(0, start - slack)
+        window = words[low:max(0, start + size + slack)]
+        if not one.fixed.issubset(window):
+            continue
+        found = _compared(window, one.words)
+        if found is None:
+            continue
+        first, last, changed = found
+        if one.long:
+            numbers = {b for a, b in zip(window[first:last], window[first + 1:last]) if a in ("version", "v") and b[0].isdigit()}
+            good = len(changed) <= MOST_CHANGED * size and not NAMES.intersection(changed) and numbers <= one.fixed
+        else:
+            good = WORDING.issuperset(changed)
+        if good:
+            return low + first, low + last, changed
+    return None
 
 
 def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
+                  text: str = "text", texts: Iterable[tuple[str, str]] = ()) -> DataFrame:
     """License notices of each document: ``key, license, start, end, saving, differences``.
 
-    Places are code points.  ``saving`` is the share of its compressed size
-    that a block loses when the notice is known, and ``differences`` the words
-    in which it departs from the notice.  Null and empty texts have none, and
-    repeated rows give repeated findings.  Other columns are ignored.
+    ``notices`` are short statements, and ``texts`` file headers and license
+    texts.  Places are code points.  ``saving`` is the share of its compressed
+    size that a notice loses when its template is known, and ``differences`` the
+    words in which it departs from it.  Of findings that overlap, the longest
+    stays.  Null and empty texts have none, and repeated rows give repeated
+    findings.  Other columns are ignored.
     """
-    docs = documents.select(F.col(key).alias("doc"), F.col(text).alias("body")).where(F.col("body").rlike(HINT))
+    docs = documents.select(F.col(key).alias("doc"), F.col(text).alias("body")).where("body != ''")
     schema = (f"doc {docs.schema['doc'].dataType.simpleString()}, license string, `start` int, `end` int, "
               "saving double, differences array<string>")
-    return docs.mapInPandas(_scanner(dict(notices)), schema).withColumnRenamed("doc", key)
+    templates = [_template(*one, False) for one in notices.items()] + [_template(*one, True) for one in texts]
+    return docs.mapInPandas(_scanner(templates), schema).withColumnRenamed("doc", key)
 
 
-def _scanner(notices: dict[str, str]) -> Callable:
+def _scanner(templates: list[Template]) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hint = re.compile(HINT)
+        hints = _hints(templates)
         options = {"level": 19, "write_content_size": False}
         alone = zstandard.ZstdCompressor(**options)
-        knowing = {name: zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
-            notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options) for name, notice in notices.items()}
+        knowing = [zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(
+            " ".join(one.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT), **options) for one in templates]
+
+        def notices(body: str) -> list[tuple[int, int, int, float, list[str]]]:
+            words = _words(body)
+            found, tried = [], set()
+            for at, pair in enumerate(zip(words, words[1:])):
+                for number, place in hints.get(pair, ()):
+                    if (number, at - place) in tried:
+                        continue
+                    tried.add((number, at - place))
+                    match = _matched(words, at - place, templates[number])
+                    if match:
+                        data = " ".join(words[match[0]:match[1]]).encode()
+                        saving = 1 - len(knowing[number].compress(data)) / len(alone.compress(data))
+                        if saving >= LEAST_SAVING:
+                            found.append((*match[:2], number, saving, match[2]))
+            kept: list[tuple[int, int, int, float, list[str]]] = []
+            for one in sorted(found, key=lambda x: (x[0] - x[1], len(x[4]), -x[3], x[2], x[0])):
+                place = bisect_left(kept, one[0], key=lambda x: x[0])
+                if (place == 0 or kept[place - 1][1] <= one[0]) and (place == len(kept) or one[1] <= kept[place][0]):
+                    kept.insert(place, one)
+            return kept
+
         for batch in batches:
             found = []
             for doc, body in zip(batch["doc"], batch["body"]):
-                for block in _BLOCK.finditer(body):
-                    if not hint.search(block[0]):
-                        continue
-                    data = block[0].encode()
-                    size = len(alone.compress(data))
-                    ranked = sorted(((1 - len(one.compress(data)) / size, name) for name, one in knowing.items()), reverse=True)
-                    for saving, name in ranked:
-                        changed = wording_differences(block[0], notices[name]) if saving >= LEAST_SAVING else None
-                        if changed is not None:
-                            found.append((doc, name, *block.span(), saving, changed))
-                            break
+                kept = notices(body)
+                spans = [m.span() for m in _WORD.finditer(_lower(body))] if kept else []
+                for first, last, number, saving, changed in kept:
+                    end = spans[last - 1][1]
+                    end += body[end:end + 1] in (".", "!", "?")
+                    found.append((doc, templates[number].license, spans[first][0], end, saving, changed))
             yield pd.DataFrame(found, columns=["doc", "license", "start", "end", "saving", "differences"])
     return run
 

@@ -19,3 +19,14 @@ def test_finds_each_notice_in_place(spark):
     texts = {k: t for k, t, _ in rows}
     assert all(texts[r.doc_id][r.start:r.end] == NOTICES[r.license] for r in got if r.doc_id < 50)
     assert scan_licenses(table.limit(0)).collect() == []
+
+
+def test_other_words_and_letter_case_hide_no_notice(spark):
+    rows = [(1, "The source code of this small command line tool and all of its documentation pages are released under "
+                "the MIT License."),
+            (2, NOTICES["Apache-2.0"].upper()), (3, "İİ This book by Jane is licensed under the GNU General Public License, version 3.")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.license for r in got} == {1: "MIT", 2: "Apache-2.0", 3: "GPL-3.0-only"}
+    texts = dict(rows)
+    assert {r.doc_id: texts[r.doc_id][r.start:r.end] for r in got}[1] == "released under the MIT License."
+    assert {r.doc_id: texts[r.doc_id][r.start:r.end] for r in got}[3].endswith("License, version 3.")
