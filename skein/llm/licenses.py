@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.llm.license_texts import TEXTS
 from skein.session import read_table
 
 # Short notices by SPDX license identifier.
@@ -136,7 +137,7 @@ def _matched(words: list[str], start: int, one: Template) -> tuple[int, int, lis
 
 
 def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES, key: str = "doc_id",
-                  text: str = "text", texts: Iterable[tuple[str, str]] = ()) -> DataFrame:
+                  text: str = "text", texts: Iterable[tuple[str, str]] = TEXTS) -> DataFrame:
     """License notices of each document: ``key, license, start, end, saving, differences``.
 
     ``notices`` are short statements, and ``texts`` file headers and license

@@ -1,5 +1,8 @@
 """License notices among other text."""
 
+import textwrap
+
+from skein.llm.license_texts import TEXTS
 from skein.llm.licenses import NOTICES, scan_licenses, wording_differences
 
 
@@ -30,3 +33,10 @@ def test_other_words_and_letter_case_hide_no_notice(spark):
     texts = dict(rows)
     assert {r.doc_id: texts[r.doc_id][r.start:r.end] for r in got}[1] == "released under the MIT License."
     assert {r.doc_id: texts[r.doc_id][r.start:r.end] for r in got}[3].endswith("License, version 3.")
+
+
+def test_headers_and_texts_are_found_across_wrapped_lines(spark):
+    rows = [(i, "# Some tool\n#\n# " + "\n# ".join(textwrap.wrap(text, 60)) + "\n\nimport os\n", name)
+            for i, (name, text) in enumerate(TEXTS)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string, name string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, _, name in rows]
