@@ -4,7 +4,10 @@ Sorting every suffix of a corpus is out of reach, so every window of bytes is
 represented by its smallest k-gram, and only suffixes that start at a k-gram
 that occurs twice are sorted.  Where the whole surroundings of such a place
 occur twice, nothing is left to decide.  For the others, tasks sort the
-suffixes that start at one k-gram, and the reversed texts before it.
+suffixes that start at one k-gram, and the reversed texts before it.  A k-gram
+at the edge of a passage that very many documents share has too many different
+surroundings for one task; there, the hashes of all windows around the k-gram
+are counted instead, wherever they are.
 
 Prefix polynomial hashes compare two suffixes in logarithmic time: a binary
 search finds how far they agree, and the next byte decides.  Neighbours in
@@ -27,6 +30,8 @@ from skein.session import read_table
 
 # Places that a task sorts in one round, or more if they share one k-gram.
 ROUND_PLACES = 4096
+# Different surroundings of one k-gram that a task sorts at most.
+MOST_SORTED = 50_000
 
 
 def gram_bytes(window: int) -> int:
@@ -34,7 +39,7 @@ def gram_bytes(window: int) -> int:
 
 
 def remove_repeated_strings(documents: DataFrame, window: int = 200, key: str = "doc_id",
-                            text: str = "text") -> DataFrame:
+                            text: str = "text", most_sorted: int = MOST_SORTED) -> DataFrame:
     """Drop every byte covered by a ``window``-byte string that also starts elsewhere.
 
     Elsewhere may be in the same document, overlapping the string.  Texts are
@@ -45,24 +50,31 @@ def remove_repeated_strings(documents: DataFrame, window: int = 200, key: str =
 
     Null texts count as empty.  Rows with a null key are kept whole and remove
     nothing.  Rows that share a key are separate texts.  Other columns are
-    ignored.
+    ignored.  K-grams with more than ``most_sorted`` different surroundings are
+    solved by counting windows, which gives the same result.
     """
     docs = documents.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("body"))
     by_gram, by_reach = Window.partitionBy("gram"), Window.partitionBy("gram", "reach")
     places = (docs.where("doc is not null").mapInArrow(_place_lister(window), "doc bigint, gram bigint, reach bigint, here int")
               .repartition("gram").sortWithinPartitions("gram", "reach")
               .withColumn("branches", F.min("reach").over(by_gram) != F.max("reach").over(by_gram))
-              .withColumn("times", F.sum("here").over(by_reach)).withColumn("source", F.min("doc").over(by_reach)))
+              .withColumn("times", F.sum("here").over(by_reach)).withColumn("source", F.min("doc").over(by_reach))
+              .withColumn("kinds", F.sum((F.col("doc") == F.col("source")).cast("int")).over(by_gram)))
     repeated, shown = F.col("times") > 1, F.col("branches") & (F.col("doc") == F.col("source"))
     marks = places.where(repeated | shown).groupBy("doc").agg(
         F.collect_set(F.when(repeated, F.col("reach"))).alias("repeated"),
-        F.collect_set(F.when(shown, F.col("reach"))).alias("shown"))
+        F.collect_set(F.when(shown & (F.col("kinds") <= most_sorted), F.col("reach"))).alias("shown"),
+        F.collect_set(F.when(shown & (F.col("kinds") > most_sorted), F.col("reach"))).alias("counted"))
     marked = docs.join(marks, "doc", "left")
+    windows = marked.mapInArrow(_window_lister(window), "doc bigint, reach bigint, open boolean, back int, mark bigint")
+    twice = windows.groupBy("mark").agg(F.count("*").alias("times")).where("times > 1").select("mark")
+    counted = (windows.where("open").join(twice, "mark", "left_semi").groupBy("doc", "reach")
+               .agg(F.max("back").alias("left"), (window - F.min("back")).alias("right")))
     found = (marked.mapInArrow(_context_lister(window),
                                "gram bigint, doc bigint, reach bigint, open boolean, before int, context binary")
              .repartition("gram").sortWithinPartitions("gram", "reach")
              .mapInArrow(_sorter(window), "doc bigint, reach bigint, left int, right int")
-             .groupBy("doc").agg(F.collect_list("reach").alias("partly"),
+             .unionByName(counted).groupBy("doc").agg(F.collect_list("reach").alias("partly"),
                                  F.collect_list(F.col("left") * 65536 + F.col("right")).alias("extents")))
     kept = marked.join(found, "doc", "left").mapInArrow(
         _remover(window), "doc bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
@@ -116,6 +128,38 @@ def _context_lister(window: int) -> Callable:
     return run
 
 
+def _window_lister(window: int) -> Callable:
+    """Every window around the places whose k-grams have too many surroundings to sort."""
+    names = ["doc", "reach", "open", "back", "mark"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch.column(batch.schema.get_field_index("counted")).flatten()):
+                continue
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for chunk in textcode.chunks(batch.column(1)):
+                wanted = members(batch, "counted", chunk.first, chunk.last)
+                if not len(wanted):
+                    continue
+                at = _places(chunk, window)
+                marks = packed(at.rows, at.contexts)
+                used = np.flatnonzero(among(marks, wanted))
+                used = used[np.unique(marks[used], return_index=True)[1]]
+                low, high = (bound[used] for bound in _reach(chunk, at, window))
+                sure = among(marks[used], members(batch, "repeated", chunk.first, chunk.last))
+                hashes = textcode.PrefixHash(textcode.byte_values(chunk)[0]).windows(window)
+                for back in range(window - gram_bytes(window) + 1):
+                    starts = at.at[used] - back
+                    fits = np.flatnonzero((starts >= low) & (starts + window <= high))
+                    one = used[fits]
+                    # The k-gram and its place keep apart what two k-grams say of one window.
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[chunk.first + at.rows[one]].astype(np.int64)), signed(at.contexts[one]),
+                         pa.array(~sure[fits]), pa.array(np.full(len(one), back, np.int32)),
+                         signed(packed(at.grams[one] + np.uint64(back), hashes[starts[fits]]))], names)
+    return run
+
+
 class _Suffixes:
     """Places in texts that share a k-gram, compared to both sides by prefix hashes."""
 

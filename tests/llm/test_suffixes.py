@@ -52,6 +52,18 @@ def test_matches_a_direct_count(spark):
         assert {k: (got[k][:3], want[k][:3]) for k in want if got[k] != want[k]} == {}
 
 
+def test_many_surroundings_of_one_passage_are_counted_without_sorting(spark):
+    rows = made_up_texts(4, "abcé")
+    passage = "".join(random.Random(5).choices("abcdefgh", k=60))
+    rows += [(1000 + i, "".join(random.Random(i).choices("abcd", k=50)) + passage + str(i) * 30) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    want = expected(rows, 40)
+    for most in (0, 20):
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept))
+               for r in remove_repeated_strings(table, 40, most_sorted=most).collect()}
+        assert {k: (got[k][:3], want[k][:3]) for k in want if got[k] != want[k]} == {}
+
+
 def test_odd_keys_and_no_rows(spark):
     text = "".join(random.Random(1).choices("abcdef", k=300))
     table = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id bigint, text string")
