@@ -32,7 +32,7 @@ _SALT = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Fingerprints(NamedTuple):
-    """One row per document: exact lanes modulo 2**64 and sign lanes modulo 2**16."""
+    """One row per document: exact lanes modulo 2**64 and sign lanes modulo 2**32."""
 
     exact: np.ndarray
     signs: np.ndarray
@@ -48,7 +48,7 @@ class Fingerprints(NamedTuple):
     def texts(self) -> list[str]:
         """Hexadecimal form."""
         joined = np.concatenate([self.exact.astype("<u8").view(np.uint8).reshape(len(self.exact), -1),
-                                 self.signs.astype("<i2").view(np.uint8).reshape(len(self.signs), -1)], axis=1)
+                                 self.signs.astype("<i4").view(np.uint8).reshape(len(self.signs), -1)], axis=1)
         return [row.tobytes().hex() for row in joined]
 
     def likeness(self, other: Fingerprints) -> np.ndarray:
@@ -70,7 +70,7 @@ def _sum_rows(values: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 
 def fingerprints(texts: pa.Array) -> Fingerprints:
     """Fingerprints of texts, whose paragraphs are their non-empty lines; null counts as empty."""
-    exact, signs = [np.zeros((0, EXACT_LANES), np.uint64)], [np.zeros((0, SIGN_LANES), np.int16)]
+    exact, signs = [np.zeros((0, EXACT_LANES), np.uint64)], [np.zeros((0, SIGN_LANES), np.int32)]
     for chunk in textcode.chunks(texts, textcode.CHUNK_BYTES // 4):
         size = chunk.last - chunk.first
         feeds = np.flatnonzero(chunk.data == 0x0A)
@@ -91,7 +91,7 @@ def fingerprints(texts: pa.Array) -> Fingerprints:
         wide = np.stack([textcode.mix(pairs + np.uint64(k) * _SALT) for k in range(SIGN_LANES // 64)], axis=1)
         bits = np.unpackbits(wide.view(np.uint8), axis=1) if len(pairs) else np.zeros((0, SIGN_LANES), np.uint8)
         ones = _sum_rows(bits, found.rows, size)
-        signs.append((2 * ones - np.bincount(found.rows, minlength=size)[:, None]).astype(np.int16))
+        signs.append((2 * ones - np.bincount(found.rows, minlength=size)[:, None]).astype(np.int32))
     return Fingerprints(np.concatenate(exact), np.concatenate(signs))
 
 

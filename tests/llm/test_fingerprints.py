@@ -46,3 +46,12 @@ def test_repeated_keys_one_row_and_none(spark):
     assert sorted((r.doc_id or 0, r.n_chars) for r in compare_with_edits(table).collect()) == [(0, 0), (0, 1), (1, 1), (1, 1)]
     assert [r.near_next for r in compare_with_edits(table.limit(1)).collect()] == [1.0]
     assert compare_with_edits(table.limit(0)).collect() == []
+
+
+def test_likeness_of_long_repetitive_texts():
+    line = "one two three four five six seven eight nine ten\n"
+    for words in (50_000, 200_000):
+        whole = fingerprints(pa.array([line * (words // 10)]))
+        edited = fingerprints(pa.array([line * (words * 3 // 40) + "other words stand here now\n" * (words // 20)]))
+        short = fingerprints(pa.array([line * 300])), fingerprints(pa.array([line * 225 + "other words stand here now\n" * 150]))
+        assert abs(whole.likeness(edited)[0] - short[0].likeness(short[1])[0]) < 0.01
