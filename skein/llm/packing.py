@@ -13,7 +13,6 @@ from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,7 +113,8 @@ def _cutter(path: str, limit: int, with_ids: bool) -> Callable:
     end = array("I", [END_ID]).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path).encode
+        words = encoder(path)
+        encode = words.encode
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
@@ -137,6 +137,7 @@ def _cutter(path: str, limit: int, with_ids: bool) -> Callable:
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
+        words.known.clear()  # the worker may go on to other work
     return run
 
 
@@ -167,22 +168,21 @@ def _placed(pieces: DataFrame, limit: int) -> DataFrame:
     numbered = pieces.withColumn("group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("length", ascending=False, kind="stable")
+    def pack(group: pa.Table) -> pa.Table:
         lengths = group["length"].to_numpy()
         bins = best_two_fit(np.bincount(lengths, minlength=limit + 1), limit)
         order = np.array([length for one in bins for length in one], np.int64)
-        place = np.empty(len(group), np.int64)
-        place[np.argsort(-order, kind="stable")] = np.arange(len(group))
-        out = group.iloc[place].drop(columns="group")
+        place = np.empty(len(order), np.int64)
+        place[np.argsort(-order, kind="stable")] = np.argsort(-lengths, kind="stable")
         sizes = np.array([len(one) for one in bins], np.int64)
         ends = np.cumsum(order)
         heads = np.r_[0, np.cumsum(sizes)[:-1]]
-        out["sequence_id"] = int(group["group"].iloc[0]) * (1 << 32) + np.repeat(np.arange(len(bins)), sizes)
-        out["offset"] = ends - order - np.repeat(ends[heads] - order[heads], sizes)
-        return out
+        sequence = group["group"][0].as_py() * (1 << 32) + np.repeat(np.arange(len(bins)), sizes)
+        offset = ends - order - np.repeat(ends[heads] - order[heads], sizes)
+        return (group.drop_columns("group").take(pa.array(place))
+                .append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)))
 
-    return numbered.groupBy("group").applyInPandas(pack, schema + ", sequence_id bigint, offset bigint")
+    return numbered.groupBy("group").applyInArrow(pack, schema + ", sequence_id bigint, offset bigint")
 
 
 def best_two_fit(counts: np.ndarray, limit: int) -> list[list[int]]:

@@ -23,6 +23,8 @@ from skein.session import read_table
 BUCKETS = 1 << 20
 # Rated documents that the model is fitted on, at most.
 SAMPLE_ROWS = 20_000
+# Distinct tokens of each that the fit uses, at most, evenly spread over the buckets.
+SAMPLE_TOKENS = 5_000
 # Rated documents that must hold a token before it gets a weight.
 LEAST_DOCUMENTS = 5
 ROUNDS = 150
@@ -74,11 +76,13 @@ def _scaled(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def fit(rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, rounds: int = ROUNDS,
-        decay: float = 0.02) -> Model:
-    """Fit by gradient steps with per-weight step sizes; ``rows`` index ``grades``."""
+        decay: float = 0.02, levels: int = GOOD + 1) -> Model:
+    """Fit by gradient steps with per-weight step sizes; ``rows`` index ``grades``.
+
+    There are ``levels`` grades from 0, whether or not all of them are given.
+    """
     if not len(grades):
         return Model(np.zeros(BUCKETS, np.float32), np.array([-np.inf]))
-    levels = int(grades.max(initial=1)) + 1
     common = np.bincount(buckets, minlength=BUCKETS) >= LEAST_DOCUMENTS
     kept = common[buckets]
     rows, used = rows[kept], np.flatnonzero(common & (np.bincount(buckets, minlength=BUCKETS) > 0))
@@ -113,7 +117,7 @@ def fit(rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, rounds: int =
 
 def fit_grades(documents: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "text",
                sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit on at most ``sample_rows`` documents that ``grades`` (``key, grade``) rates.
+    """Fit on at most ``sample_rows`` documents that ``grades`` (``key, grade``: 0 to 2) rates.
 
     The sample is the ratings with the smallest hashed keys, so it is the same
     on every run.  Ratings without a grade or a key are ignored.
@@ -135,6 +139,11 @@ def _token_lister(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for chunk in textcode.chunks(batch.column(1)):
             size = chunk.last - chunk.first
             rows, buckets = token_buckets(chunk)
+            heads = np.searchsorted(rows, np.arange(size))
+            sizes, place = np.bincount(rows, minlength=size)[rows], np.arange(len(rows)) - heads[rows]
+            few = np.minimum(sizes, SAMPLE_TOKENS)
+            used = (place + 1) * few // np.maximum(sizes, 1) > place * few // np.maximum(sizes, 1)
+            rows, buckets = rows[used], buckets[used]
             offsets = pa.array(np.searchsorted(rows, np.arange(size + 1)).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(chunk.first, size),
@@ -176,7 +185,7 @@ def select_good(documents: DataFrame, labels: DataFrame, least: float = 0.5) ->
 
     ``labels`` rates documents by ``doc_id``: ``toxic`` 1 is the lowest grade,
     then ``quality`` 0, then ``quality`` 1.  Without any ratings all documents
-    are kept, with null scores.
+    are kept, with null scores.  Repeated documents are graded alike, row by row.
     """
     grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, POOR).when(F.col("quality") == 1, GOOD)
     grades = labels.select("doc_id", grade.alias("grade")).where("grade is not null")

@@ -63,6 +63,14 @@ ALLOWED = (
     r"(([A-Z]?[a-z]+|[A-Z]+)[_-])+([A-Z]?[a-z]+|[A-Z]+)?",
 )
 
+# Places where random characters are public: embedded data, checksums of loaded
+# files, and addresses of pictures, pages and scripts.
+PUBLIC = (
+    r"data:[a-z]+/[a-z0-9.+-]+;base64,[A-Za-z0-9+/=]+",
+    r"sha(256|384|512)-[A-Za-z0-9+/=]+",
+    r"https?://[^\s\"'<>?#]+\.(png|jpe?g|gif|svg|webp|ico|css|m?js|woff2?|pdf|html?|mp4)\b",
+)
+
 SPANS = StructField("secrets", ArrayType(StructType([
     StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])))
 
@@ -143,31 +151,37 @@ def random_runs(word: str, allowed: re.Pattern) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[str, int, int]]:
+def find_secrets(text: str, allowed: re.Pattern, public: re.Pattern = re.compile("(?!)")) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each finding in code points, by start and kind."""
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 16]
     found += [("hex", *m.span()) for m in HEX_KEY.finditer(text)]
-    for m in CANDIDATE.finditer(text):
-        found += [("entropy", m.start() + start, m.start() + end) for start, end in random_runs(m[0], allowed)]
+    runs = [(m.start() + start, m.start() + end) for m in CANDIDATE.finditer(text) for start, end in random_runs(m[0], allowed)]
+    if runs:
+        places = [m.span() for m in public.finditer(text)]
+        starts = [start for start, _ in places]
+        for start, end in runs:
+            before = bisect_right(starts, start) - 1
+            if before < 0 or places[before][1] < end:
+                found.append(("entropy", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
 def scan_secrets(documents: DataFrame, allowed: Iterable[str] = ALLOWED, text: str = "text",
-                 redact: str | None = None) -> DataFrame:
+                 redact: str | None = None, public: Iterable[str] = PUBLIC) -> DataFrame:
     """Add ``secrets``, the ``(kind, start, end)`` spans of credentials in ``text``.
 
     Null and empty texts have none.  ``allowed`` lists patterns of strings that
-    randomness alone must not report, as they stand between ``=`` and ``/``;
-    findings by shape always stay.  With
+    randomness alone must not report, as they stand between ``=`` and ``/``, and
+    ``public`` whole places where it may not; findings by shape always stay.  With
     ``redact``, that string replaces each run of overlapping findings in the
     text.  All other columns and repeated rows are kept as they are; a column
     that is called ``secrets`` is replaced.
     """
-    pattern = "|".join(f"(?:{one})" for one in allowed) or "(?!)"
+    patterns = ["|".join(f"(?:{one})" for one in many) or "(?!)" for many in (allowed, public)]
     rows = documents.drop("secrets")
     place = rows.columns.index(text)
-    return rows.mapInArrow(_scanner(place, pattern, redact), StructType([*rows.schema.fields, SPANS]))
+    return rows.mapInArrow(_scanner(place, patterns, redact), StructType([*rows.schema.fields, SPANS]))
 
 
 def _redacted(text: str, spans: list[tuple[str, int, int]], mark: str) -> str:
@@ -179,16 +193,16 @@ def _redacted(text: str, spans: list[tuple[str, int, int]], mark: str) -> str:
     return "".join(parts) + text[done:]
 
 
-def _scanner(place: int, pattern: str, redact: str | None) -> Callable:
+def _scanner(place: int, patterns: list[str], redact: str | None) -> Callable:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        allowed = re.compile(pattern)
+        allowed, public = map(re.compile, patterns)
         for whole in batches:
             for first in range(0, whole.num_rows, 1000):
                 batch = whole.slice(first, 1000)
                 texts = batch.column(place).to_pylist()
-                spans = [find_secrets(text or "", allowed) for text in texts]
+                spans = [find_secrets(text or "", allowed, public) for text in texts]
                 columns = list(batch.columns)
                 if redact is not None:
                     columns[place] = pa.array([_redacted(t, s, redact) if s else t for t, s in zip(texts, spans)],

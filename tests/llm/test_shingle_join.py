@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from skein.llm.shingle_join import bits_apart, long_bitmaps, similar_document_groups
+from skein.llm.set_links import bits_apart, long_bitmaps
+from skein.llm.shingle_join import similar_document_groups
 
 SCHEMA = "doc_id bigint, text string, component int, n_shingles string"
 
