@@ -16,10 +16,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skein.session import materialize, read_table
 
@@ -171,18 +173,47 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.join(highest, "b").select("a", "b", "count", "highest")
 
 
+def link_usage(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``n_best`` and ``count_sum`` to rows with ``links``, which are left out.
+
+    ``n_best`` is how many links no other link with the same ``b`` outnumbers,
+    ``count_sum`` adds up how often each link occurs.  ``counts`` comes from
+    :func:`link_counts`, whose bound on its size allows to send it to all tasks.
+    """
+    table = counts.orderBy("a", "b").select("a", "b", "count", (F.col("count") == F.col("highest")).alias("best")).toArrow()
+    a, b, count, best = (column.to_numpy() for column in table.columns)
+    shared = aligned.sparkSession.sparkContext.broadcast((_pairs(a, b), count, best))
+    kept = aligned.drop("links", "n_best", "count_sum")
+    schema = StructType([*kept.schema.fields, StructField("n_best", LongType()), StructField("count_sum", LongType())])
+    return aligned.select(*kept.columns, "links").mapInArrow(_looker(shared), schema)
+
+
+def _pairs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a.astype(np.int64) << 32 | b
+
+
+def _looker(shared) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts, best = shared.value
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                links = batch.column("links")
+                at = np.searchsorted(pairs, _pairs(*(one.to_numpy() for one in links.flatten().flatten())))
+                stops = np.r_[0, np.cumsum(pc.list_value_length(links).to_numpy())]
+                sums = [np.r_[0, np.cumsum(values[at], dtype=np.int64)][stops] for values in (best, counts)]
+                rest = batch.drop_columns("links")
+                yield pa.RecordBatch.from_arrays([*rest.columns, *(pa.array(np.diff(one)) for one in sums)],
+                                                 [*rest.schema.names, "n_best", "count_sum"])
+    return run
+
+
 def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of each document agree between two public tokenizers, and how usual their links are."""
     folder = os.environ["TOKENIZER_DIR"]
     aligned = align_tokens(read_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.tiktoken"),
                            os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
-    aligned = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", "links", digest.alias("groups_sha256")), "aligned")
-    counts = materialize(link_counts(aligned), "links")
-    usual = (aligned.select("doc_id", F.explode("links").alias("link")).select("doc_id", "link.a", "link.b")
-             .join(F.broadcast(counts), ["a", "b"]).groupBy("doc_id")
-             .agg(F.count_if(F.col("count") == F.col("highest")).alias("n_best"), F.sum("count").alias("count_sum")))
-    zero = F.lit(0).cast("bigint")
-    return aligned.join(usual, "doc_id", "left").select(
-        "doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("bigint").alias("n_links"),
-        F.coalesce("n_best", zero).alias("n_best"), F.coalesce("count_sum", zero).alias("count_sum"), "groups_sha256")
+    aligned = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("bigint").alias("n_links"),
+                                         "links", digest.alias("groups_sha256")), "aligned")
+    return link_usage(aligned, link_counts(aligned))
