@@ -44,6 +44,23 @@ def approx_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str,
     return sk.select(group, "n", *cols)
 
 
+def value_summaries(df: DataFrame, group: str, value: str, k: int = 2000) -> DataFrame:
+    """One KLL sketch of the integer ``value`` per group, for keeping: ``group, summary``."""
+    return df.groupBy(group).agg(F.kll_sketch_agg_bigint(F.col(value).cast("bigint"), k).alias("summary"))
+
+
+def merged_quantiles(new: DataFrame, stored: DataFrame, group: str, quantiles: dict[str, float], k: int = 2000) -> DataFrame:
+    """Merge the summaries of the groups in ``new`` with the ``stored`` ones of these groups.
+
+    Returns ``group, n``, the named quantiles and the merged ``summary``.
+    """
+    both = new.select(group, "summary").union(stored.join(new.select(group), group, "left_semi").select(group, "summary"))
+    merged = both.groupBy(group).agg(F.kll_merge_agg_bigint("summary", k).alias("summary"))
+    return merged.select(group, F.kll_sketch_get_n_bigint("summary").alias("n"),
+                         *(F.kll_sketch_get_quantile_bigint("summary", F.lit(q)).cast("int").alias(name)
+                           for name, q in quantiles.items()), "summary")
+
+
 def _misra_gries(m: int):
     def summarise(batches):
         counts = pd.Series(dtype="int64")

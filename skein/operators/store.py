@@ -2,10 +2,9 @@
 
 Two small, idempotent patterns cover the jobs that maintain results over time:
 
-* ``LetterSummaryStore`` keeps one letter summary per day of loading in a folder
-  partitioned by day; merging a day overwrites only its own partition, so
-  merging it again replaces it instead of counting it twice.  Totals are the
-  sum over days.
+* ``LetterSummaryStore`` keeps one letter summary per loaded batch in a folder of
+  its own; merging a batch again replaces it instead of counting it twice.
+  Totals are the sum over batches.
 * ``UpsertLog`` records keyed rows per micro-batch (one partition per batch
   id, overwritten on replay).  The current table is the latest version of
   each key; a ``deleted`` flag retracts a key.
@@ -20,16 +19,15 @@ from pyspark.sql import functions as F
 
 
 class LetterSummaryStore:
-    """Stored letter summaries (``letter, total_length, word_count``) keyed by day of loading."""
+    """Stored letter summaries (``letter, total_length, word_count``) keyed by batch."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def merge_days(self, stats: DataFrame) -> None:
-        """Store each ``day`` of ``stats`` in place of what the store has for it."""
-        (stats.select("day", "letter", "total_length", "word_count").repartition("day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path))
+    def merge(self, batch: str, stats: DataFrame) -> None:
+        """Add the summary of the lines that ``batch`` names, in place of what the store has for that name."""
+        stats.select("letter", "total_length", "word_count").write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def totals(self) -> DataFrame:
         stored = self.spark.read.parquet(self.path)

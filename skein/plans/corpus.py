@@ -23,7 +23,7 @@ from skein.operators.store import LetterSummaryStore
 from skein.functions.text import FIELD_SEPARATORS, kept_words_a
 from skein.operators import text as tx
 from skein.operators.ranking import top_k, top_k_per_group
-from skein.session import broadcast_if_small, materialize, read_table
+from skein.session import broadcast_if_small, fresh_folder, materialize, read_table, written
 from skein.sources.lines import clean_corpus, corpus_text, distinct_lines
 from skein.sources.textfiles import write_report
 
@@ -75,15 +75,11 @@ def _corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean line table: each non-null ``line_id`` once, BOM and trailing CR removed.
 
-    With ``out_dir`` the table is written to ``out_dir/lines`` (overwriting, so a
-    rerun on the same input leaves the same table) and read back.
+    The table is written to ``out_dir/lines`` (overwriting, so a rerun on the
+    same input leaves the same table) and read back.
     """
-    clean = clean_corpus(_corpus(spark, tables_dir))
-    if out_dir is None:
-        return clean
-    path = f"{out_dir}/lines"
-    clean.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    out_dir = out_dir or fresh_folder(spark, "corpus-ingest")
+    return written(clean_corpus(_corpus(spark, tables_dir)), f"{out_dir}/lines")
 
 
 CORPUS_INGEST_SQL = "WITH " + CLEAN_LINES_SQL + """
@@ -93,13 +89,13 @@ SELECT line_id, file_name, line_no, line, loaded_at FROM clean"""
 def word_length_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average word length per first letter over the corpus.
 
-    Columns ``letter, avg_length, total_length, word_count``.  With ``out_dir``
-    the report ``letter TAB average`` is written in letter order to
-    ``out_dir/report``.
+    Columns ``letter, avg_length, total_length, word_count``.  The report
+    ``letter TAB average`` is written in letter order to ``out_dir/report``, and
+    its rows to ``out_dir/rows``.
     """
-    result = tx.average_word_length(corpus_text(_corpus(spark, tables_dir)))
-    if out_dir is not None:
-        write_report(result, f"{out_dir}/report", "letter_avg")
+    out_dir = out_dir or fresh_folder(spark, "word-length-report")
+    result = written(tx.average_word_length(corpus_text(_corpus(spark, tables_dir))), f"{out_dir}/rows")
+    write_report(result, f"{out_dir}/report", "letter_avg")
     return result
 
 
@@ -121,14 +117,14 @@ def top_terms_report(spark: SparkSession, tables_dir: str, k: int = TOP_K,
     """The ``k`` terms on the most lines: ``rank, term, line_count``.
 
     Ties are broken by term in code-point order.  ``k = 0`` gives an empty
-    report and a negative ``k`` is refused.  With ``out_dir`` the report
-    ``term TAB count`` is written in rank order to ``out_dir/report``.
+    report and a negative ``k`` is refused.  The report ``term TAB count`` is
+    written in rank order to ``out_dir/report``, and its rows to ``out_dir/rows``.
     """
     if k < 0:
         raise ValueError(f"k must be >= 0, got {k}")
-    result = most_frequent_terms(corpus_text(_corpus(spark, tables_dir)), k)
-    if out_dir is not None:
-        write_report(result, f"{out_dir}/report", "top_terms")
+    out_dir = out_dir or fresh_folder(spark, "top-terms-report")
+    result = written(most_frequent_terms(corpus_text(_corpus(spark, tables_dir)), k), f"{out_dir}/rows")
+    write_report(result, f"{out_dir}/report", "top_terms")
     return result
 
 
@@ -248,25 +244,16 @@ def letter_stats_merge(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Merge the letter summary of newly loaded lines into a stored summary.
 
     The stored summary covers lines loaded before ``cutoff`` (UTC), the batch
-    the rest.  Columns ``letter, total_length, word_count, avg_length``.  With
-    ``out_dir`` the summaries are kept in a store keyed by day of loading and
-    letter.  Merging a day again replaces it, so batches may overlap and a later
-    cutoff counts nothing twice.
+    the rest.  Columns ``letter, total_length, word_count, avg_length``.  Both
+    summaries are kept in a store below ``out_dir``, by default a new folder
+    below the shared root.  A rerun replaces them, so nothing counts twice.
     """
-    lines = _with_load_day(corpus_text(_corpus(spark, tables_dir), ["loaded_at"]))
-    if out_dir is None:
-        cut = F.to_timestamp(F.lit(cutoff + "+00:00"))
-        older, newer = (tx.letter_length_stats(tx.words(lines.where(side)))
-                        for side in (F.col("loaded_at") < cut, F.col("loaded_at") >= cut))
-        merged = tx.merge_letter_stats(older, newer)
-    else:
-        days = tx.letter_length_stats(tx.words(lines, ["day"]), by=["day"])
-        cut_day = F.lit(cutoff[:10]).cast("date")
-        store = LetterSummaryStore(spark, f"{out_dir}/letter_summary_by_day")
-        store.merge_days(days.where(F.col("day") < cut_day))
-        store.merge_days(days.where(F.col("day") >= cut_day))
-        merged = store.totals()
-    return tx.with_average(merged).select("letter", "total_length", "word_count", "avg_length")
+    lines = corpus_text(_corpus(spark, tables_dir), ["loaded_at"])
+    cut = F.to_timestamp(F.lit(cutoff + "+00:00"))
+    store = LetterSummaryStore(spark, f"{out_dir or fresh_folder(spark, 'letter-stats')}/letter_summary")
+    for batch, side in (("stored", F.col("loaded_at") < cut), ("new", F.col("loaded_at") >= cut)):
+        store.merge(batch, tx.letter_length_stats(tx.words(lines.where(side))))
+    return tx.with_average(store.totals()).select("letter", "total_length", "word_count", "avg_length")
 
 
 LETTER_STATS_MERGE_SQL = "WITH " + WORDS_SQL + """

@@ -10,6 +10,8 @@ checkpoint root unless the caller passes ``state_dir``; a rerun with the same
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ from pyspark.sql import functions as F
 from skein.operators import graph as gr
 from skein.operators import paths as sp
 from skein.operators.components import connected_components
+from skein.operators.pagerank import pagerank
 from skein.operators.ranking import top_k
-from skein.session import fresh_folder, materialize, read_table
+from skein.session import fresh_folder, is_folder, materialize, read_table, shared_root, written
 from skein.sources.feeds import parse_edges, parse_links
 from skein.sources.shared import order_graph_edges
 from skein.sources.textfiles import write_report
@@ -45,14 +48,14 @@ def out_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def in_neighbor_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """``node, sources`` for every node with incoming links, sources ascending.
 
-    With ``out_dir`` bad lines go to ``out_dir/quarantine`` and the report
-    ``node TAB s1,s2,...`` ordered by node goes to ``out_dir/report``.
+    Bad lines go to ``out_dir/quarantine``, the report ``node TAB s1,s2,...``
+    ordered by node to ``out_dir/report`` and its rows to ``out_dir/rows``.
     """
+    out_dir = out_dir or fresh_folder(spark, "in-neighbor-report")
     parsed = parse_links(read_table(spark, tables_dir, "link_lines"))
-    result = gr.in_neighbors(parsed.good)
-    if out_dir is not None:
-        parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        write_report(result, f"{out_dir}/report", "in_neighbors")
+    written(parsed.bad, f"{out_dir}/quarantine")
+    result = written(gr.in_neighbors(parsed.good), f"{out_dir}/rows")
+    write_report(result, f"{out_dir}/report", "in_neighbors")
     return result
 
 
@@ -115,6 +118,26 @@ def _state_folder(edges: DataFrame, state_dir: str | None, name: str, *settings)
     return f"{state_dir}/{name}-{hashlib.sha256(told.encode()).hexdigest()[:16]}"
 
 
+@contextmanager
+def resumable(edges: DataFrame, state_dir: str | None, name: str, *settings) -> Iterator[str]:
+    """A folder for the rounds of a search that the next equal search resumes if this one is stopped.
+
+    Below a given ``state_dir`` a finished search is reused as well.  Without
+    one, folders lie below the shared root, and a finished search is marked so
+    that the next one starts afresh.  Don't run two equal searches at a time.
+    """
+    spark = edges.sparkSession
+    folder = _state_folder(edges, state_dir or f"{shared_root(spark)}/searches", name, *settings)
+    if state_dir is not None:
+        yield folder
+        return
+    turn = 0
+    while is_folder(spark, f"{folder}/{turn}/finished"):
+        turn += 1
+    yield f"{folder}/{turn}/rounds"
+    spark.range(0).write.parquet(f"{folder}/{turn}/finished")
+
+
 def _routes(edges: DataFrame, sources, state_dir: str | None, reverse: bool = False,
             max_hops: int | None = None, **kw) -> DataFrame:
     edges = edges.select("src", "dst", "weight")
@@ -141,17 +164,24 @@ def shortest_route_report(spark: SparkSession, tables_dir: str, source: int = 1,
     """Cheapest route from ``source`` to every reachable node: ``node, dist, hops, route``.
 
     Fails on a reachable negative cycle or when the routes do not settle within
-    ``max_rounds``.  With ``out_dir`` bad lines go to ``out_dir/quarantine``,
-    round state to ``out_dir/state`` (so a rerun resumes) and the single-file
-    report ``node TAB dist TAB route`` ordered by node to ``out_dir/report``.
+    ``max_rounds``.  Bad lines go to ``out_dir/quarantine``, the single-file
+    report ``node TAB dist TAB route`` ordered by node to ``out_dir/report`` and
+    its rows to ``out_dir/rows``.
+
+    Rounds are kept below ``state_dir``, or ``out_dir/state``.  Without either
+    they are kept below the shared root, where the next run over the same edges
+    goes on if this one is stopped.
     """
     parsed = parse_edges(read_table(spark, tables_dir, "edge_lines"))
-    if out_dir is not None:
-        parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-        state_dir = state_dir or f"{out_dir}/state"
-    result = _route_rows(_routes(parsed.good, [source], state_dir, max_rounds=max_rounds))
-    if out_dir is not None:
-        write_report(result, f"{out_dir}/report", "routes", num_files=1)
+    if state_dir is None and out_dir is not None:
+        state_dir = f"{out_dir}/state"
+    out_dir = out_dir or fresh_folder(spark, "route-report")
+    written(parsed.bad, f"{out_dir}/quarantine")
+    edges = parsed.good.select("src", "dst", "weight")
+    with resumable(edges, state_dir, "routes", source) as rounds:
+        routes = sp.shortest_routes(edges, [source], rounds, max_rounds=max_rounds)
+        result = written(_route_rows(routes), f"{out_dir}/rows")
+    write_report(result, f"{out_dir}/report", "routes", num_files=1)
     return result
 
 
@@ -384,10 +414,16 @@ SELECT node, CAST(hops AS INTEGER) AS hops FROM bfs"""
 def link_components(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Weakly connected parts of the links between and within sites: ``node, component``.
 
-    A component is named by its smallest node.  With ``state_dir`` a stopped run
-    over the same links resumes from its last finished round.
+    A component is named by its smallest node.  If a run is stopped, the next one
+    over the same links resumes from its last finished round.  Rounds are kept
+    below ``state_dir``, by default the shared root.
     """
     sites = parse_links(read_table(spark, tables_dir, "site_link_lines")).good
     links = links_of(spark, tables_dir).select("src", "dst").union(sites.select("src", "dst"))
-    return connected_components(links, "src", "dst", _state_folder(links, state_dir, "components"))
+    with resumable(links, state_dir, "components") as rounds:
+        return connected_components(links, "src", "dst", rounds)
+
 
+def link_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How important each node of the link graph is: ``node, pagerank``, which sums to 1."""
+    return pagerank(links_of(spark, tables_dir))

@@ -1,9 +1,9 @@
 """Ingest jobs for the edge, link and set feeds: typed tables plus quarantine.
 
 Each job reads one raw line table, keeps each ``line_id`` once, parses the
-lines and returns the typed table.  Given an ``out_dir`` it also writes the
-typed table to ``out_dir/<name>`` and the malformed lines to
-``out_dir/quarantine`` (both overwritten, so reruns are idempotent).
+lines, writes the typed table to ``out_dir/<name>`` and the malformed lines to
+``out_dir/quarantine`` (both overwritten, so reruns are idempotent), and returns
+the typed table.  By default ``out_dir`` is a new folder below the shared root.
 """
 
 from __future__ import annotations
@@ -14,25 +14,25 @@ from pyspark.sql import functions as F
 from skein.sources.feeds import (Parsed, classify_edge_lines, classify_link_lines,
                                  classify_set_lines, parse_edges, parse_links, parse_sets,
                                  set_id_summary)
-from skein.session import read_table
+from skein.session import fresh_folder, read_table, written
 
 
-def write_parsed(spark: SparkSession, parsed: Parsed, out_dir: str, name: str) -> DataFrame:
-    parsed.good.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/{name}")
+def write_parsed(spark: SparkSession, parsed: Parsed, out_dir: str | None, name: str) -> DataFrame:
+    out_dir = out_dir or fresh_folder(spark, f"{name}-ingest")
+    written(parsed.bad, f"{out_dir}/quarantine")
+    return written(parsed.good, f"{out_dir}/{name}")
 
 
 def edge_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed weighted edges ``line_id, file_name, line_no, src, dst, weight``."""
     parsed = parse_edges(read_table(spark, tables_dir, "edge_lines"))
-    return parsed.good if out_dir is None else write_parsed(spark, parsed, out_dir, "edges")
+    return write_parsed(spark, parsed, out_dir, "edges")
 
 
 def link_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed links ``line_id, file_name, line_no, src, dst``."""
     parsed = parse_links(read_table(spark, tables_dir, "link_lines"))
-    return parsed.good if out_dir is None else write_parsed(spark, parsed, out_dir, "links")
+    return write_parsed(spark, parsed, out_dir, "links")
 
 
 def set_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def set_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     parsed = parse_sets(read_table(spark, tables_dir, "set_lines"))
     good = parsed.good.select("set_id", "tokens", F.col("size").cast("int"))
     parsed = Parsed(good, parsed.bad)
-    return parsed.good if out_dir is None else write_parsed(spark, parsed, out_dir, "sets")
+    return write_parsed(spark, parsed, out_dir, "sets")
 
 
 def bad_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,6 +84,12 @@ def materialize(df: DataFrame, prefix: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet to ``path``, replacing what is there, and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def partitioned_copy(df: DataFrame, key: str, prefix: str = "partitioned") -> DataFrame:
     """``df`` written once to the shared folder, hash-partitioned on ``key`` and cached.
 

@@ -23,15 +23,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's line reader splits on LF, CR LF or CR and drops the line break.
     ``line_no`` numbers the lines of each file from 1 and ``line_id`` numbers
-    all lines, with files in order of their names.  A first pass counts the lines
-    of each file split, and these counts tell where a split's numbers start, so
-    text is neither sorted nor shuffled.
+    all lines, with files in order of their names.  The lines are read once and
+    written below the shared root with their place in the file split that a task
+    read.  Counts of that copy tell where a split's numbers start, so text is
+    neither sorted nor shuffled, and splits of other sizes later change nothing.
     """
-    raw = spark.read.text(path).select(
+    raw = materialize(spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"))
+        F.monotonically_increasing_id().alias("_pos")), "lines")
     splits = raw.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count("*").alias("_lines"))
     earlier = Window.orderBy("file_name", "_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_in_file = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skein.functions.numbers import utc_hour
 from skein.functions.text import strip_line_residue
 from skein.operators import text as tx
+from skein.operators.sketches import merged_quantiles, value_summaries
 from skein.operators.store import UpsertLog
 from skein.sources.lines import LINE_COLUMNS
 from skein.streaming.common import (LINE_SCHEMA, StreamSource, output_folder,
@@ -138,3 +139,28 @@ def windowed_top_terms_with_watermark(spark: SparkSession, tables_dir: str, out_
     run_until_caught_up(counts.writeStream.outputMode("append").foreachBatch(sink),
                         f"{out}/_checkpoints/top")
     return log.current(TOP_SCHEMA).select("window_start", "rank", "term", "line_count")
+
+
+QUANTILE_SCHEMA = "letter string, word_count bigint, p50 int, p90 int, summary binary"
+
+
+def stream_word_length_quantiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                                 source: StreamSource | None = None) -> DataFrame:
+    """Keep each first letter's approximate median and 90th percentile of word length current.
+
+    Each micro-batch is summarised in one KLL sketch per letter, which is merged
+    into the stored one of bounded size.  A replayed batch merges into what
+    earlier batches stored, so no line counts twice.  Returns ``letter,
+    word_count, p50, p90``; the count is exact.
+    """
+    out = output_folder(spark, out_dir, "word-length-quantiles")
+    log = UpsertLog(spark, f"{out}/quantiles", ["letter"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        stored = log.current(QUANTILE_SCHEMA, before=batch_id).select("letter", "summary")
+        log.write(batch_id, merged_quantiles(value_summaries(batch, "letter", "length"), stored, "letter",
+                                             {"p50": 0.5, "p90": 0.9}).withColumnRenamed("n", "word_count"))
+
+    words = tx.words(_clean_stream(spark, tables_dir, source)).select("letter", "length")
+    run_until_caught_up(words.writeStream.outputMode("append").foreachBatch(sink), f"{out}/_checkpoints/quantiles")
+    return log.current(QUANTILE_SCHEMA).select("letter", "word_count", "p50", "p90")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pytest
+
+from skein.operators.store import LetterSummaryStore
 from skein.plans import corpus as C
 from skein.plans import graphs as G
 from skein.plans import ingest as I
@@ -41,9 +45,32 @@ def test_route_report_writes_one_ordered_file(spark, sf0001, scratch):
     parts = [f for f in os.listdir(f"{scratch}/report") if f.startswith("part-")]
     assert len(parts) == 1
     assert _lines(spark, f"{scratch}/report") == [f"{r.node}\t{r.dist}\t{r.route}" for r in result]
-    assert os.path.isdir(f"{scratch}/state/routes")
+    before = {path: os.path.getmtime(path) for path in glob.glob(f"{scratch}/state/**/round=*", recursive=True)}
     again = G.shortest_route_report(spark, sf0001, out_dir=scratch).orderBy("node").collect()
     assert again == result
+    assert before and all(os.path.getmtime(path) == then for path, then in before.items())
+
+
+def test_a_stopped_search_goes_on_and_a_finished_one_starts_afresh(spark):
+    edges = spark.createDataFrame([(4711, 1), (4712, 1)], "src long, dst long")
+    with pytest.raises(ZeroDivisionError):
+        with G.resumable(edges, None, "test") as first:
+            1 / 0
+    with G.resumable(edges, None, "test") as second:
+        assert second == first
+    with G.resumable(edges, None, "test") as third:
+        assert third != first
+
+
+def test_letter_summaries_of_one_day_add_up(spark, scratch):
+    def batch(*rows):
+        return spark.createDataFrame(rows, "letter string, total_length long, word_count long")
+
+    store = LetterSummaryStore(spark, f"{scratch}/store")
+    store.merge("morning", batch(("a", 3, 1)))
+    store.merge("noon", batch(("a", 5, 1), ("b", 2, 1)))
+    store.merge("noon", batch(("a", 5, 1), ("b", 2, 1)))
+    assert sorted(map(tuple, store.totals().collect())) == [("a", 8, 2), ("b", 2, 1)]
 
 
 def test_similar_pairs_report_order(spark, sf0001, scratch):

@@ -49,3 +49,20 @@ def test_report_layouts(spark, scratch):
     files = [f for f in os.listdir(f"{scratch}/routes") if f.startswith("part-")]
     assert len(files) == 1
     assert [r.value for r in spark.read.text(f"{scratch}/routes").collect()] == ["0\t0.0\t0", "3\t1.0E7\t0->3"]
+
+
+def test_lines_keep_their_numbers_when_splits_change(spark, scratch):
+    os.mkdir(f"{scratch}/in")
+    for name in "ab":
+        with open(f"{scratch}/in/{name}.txt", "w") as fh:
+            fh.writelines(f"{name} {i}\n" for i in range(1, 20001))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "20000")
+        lines = read_lines(spark, f"{scratch}/in")
+        spark.conf.set(setting, "50000")
+        wrong = lines.where(~F.col("line").endswith(F.concat(F.lit(" "), F.col("line_no").cast("string"))))
+        assert (lines.count(), wrong.count(), lines.select("line_id").distinct().count()) == (40000, 0, 40000)
+    finally:
+        spark.conf.set(setting, before)

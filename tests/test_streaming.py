@@ -101,3 +101,23 @@ def test_table_of_part_files(spark, small, scratch):
     lines = spark.read.parquet(os.path.join(small, "corpus_lines.parquet"))
     lines.repartition(3).write.parquet(f"{scratch}/corpus_lines.parquet")
     _same(CS.stream_letter_stats(spark, scratch), C.word_length_report(spark, small))
+
+
+def test_quantiles_over_batches_and_after_a_stop(spark, small, scratch):
+    src = _split(spark, small, "corpus_lines", f"{scratch}/in")
+    os.makedirs(f"{scratch}/arrived")
+    out = f"{scratch}/out"
+    for files in (["part0", "part1"], ["part2", "part3"]):  # the second run resumes from the checkpoint
+        for name in files:
+            os.link(f"{scratch}/in/{name}.parquet", f"{scratch}/arrived/{name}.parquet")
+        found = CS.stream_word_length_quantiles(spark, small, out, StreamSource(f"{scratch}/arrived", "*.parquet", 1)).collect()
+    lengths = {}
+    for r in C.word_occurrences(spark, small).collect():
+        lengths.setdefault(r.letter, []).append(r.length)
+    assert {r.letter: r.word_count for r in found} == {letter: len(all_) for letter, all_ in lengths.items()}
+    for r in found:
+        ordered = sorted(lengths[r.letter])
+        for value, share in ((r.p50, .5), (r.p90, .9)):
+            first, last = ordered.index(value) + 1, len(ordered) - ordered[::-1].index(value)
+            slack = .01 * len(ordered) + 1
+            assert first - slack <= share * len(ordered) <= last + slack
