@@ -4,8 +4,8 @@ Each paragraph is hashed to a wide vector and a document's fingerprint is the
 sum of these vectors, modulo powers of two.  Inserting or deleting a paragraph
 adds or subtracts its vector, and the order of paragraphs doesn't matter.
 
-A vector has two parts.  Four 64-bit lanes stand for the whole paragraph and
-decide equality.  The other lanes add up random signs of the paragraph's word
+A vector has two parts.  Four 64-bit lanes are the paragraph's 256-bit BLAKE2
+hash and decide equality.  The other lanes add up random signs of the paragraph's word
 pairs, so that two sums point in similar directions when the documents share
 much of their wording.
 """
@@ -52,10 +52,10 @@ class Fingerprints(NamedTuple):
         return [row.tobytes().hex() for row in joined]
 
     def likeness(self, other: Fingerprints) -> np.ndarray:
-        """From 0 for unrelated wording to 1 for equal fingerprints."""
+        """From 0 for unrelated wording to 1 for equal fingerprints, and only for these."""
         a, b = self.signs.astype(np.float64), other.signs.astype(np.float64)
         scale = (a * a).sum(axis=1) + (b * b).sum(axis=1)
-        alike = np.clip(2 * (a * b).sum(axis=1) / np.maximum(scale, 1), 0, 1)
+        alike = np.clip(2 * (a * b).sum(axis=1) / np.maximum(scale, 1), 0, np.nextafter(1, 0))
         return np.where((self.exact == other.exact).all(axis=1) & (self.signs == other.signs).all(axis=1), 1.0, alike)
 
 
@@ -78,9 +78,9 @@ def fingerprints(texts: pa.Array) -> Fingerprints:
         starts, ends = edges[:-1], edges[1:]
         solid = chunk.data[starts] != 0x0A if len(starts) else np.zeros(0, bool)
         starts, ends = starts[solid], ends[solid]
-        whole = textcode.mix(textcode.PrefixHash(textcode.byte_values(chunk)[0]).spans(starts, ends)
-                             + (ends - starts).astype(np.uint64))
-        lanes = textcode.mix(whole[:, None] + np.arange(1, EXACT_LANES + 1, dtype=np.uint64)[None, :] * _SALT)
+        data = chunk.data.tobytes()
+        lanes = b"".join([hashlib.blake2b(data[a:b], digest_size=8 * EXACT_LANES).digest() for a, b in zip(starts.tolist(), ends.tolist())])
+        lanes = np.frombuffer(lanes, "<u8").reshape(-1, EXACT_LANES)
         exact.append(_sum_rows(lanes, np.searchsorted(chunk.offsets, starts, "right") - 1, size))
 
         found = textcode.words(chunk)

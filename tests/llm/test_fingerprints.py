@@ -55,3 +55,13 @@ def test_likeness_of_long_repetitive_texts():
         edited = fingerprints(pa.array([line * (words * 3 // 40) + "other words stand here now\n" * (words // 20)]))
         short = fingerprints(pa.array([line * 300])), fingerprints(pa.array([line * 225 + "other words stand here now\n" * 150]))
         assert abs(whole.likeness(edited)[0] - short[0].likeness(short[1])[0]) < 0.01
+
+
+def test_texts_with_a_regular_pattern_differ():
+    """Thue-Morse strings, which collide under polynomial hashes modulo powers of two."""
+    for size in (1024, 4096):
+        one = "".join("ab"[i.bit_count() % 2] for i in range(size))
+        two = one.translate(str.maketrans("ab", "ba"))
+        both = [fingerprints(pa.array([text])) for text in (one, two)]
+        assert both[0].texts() != both[1].texts() and both[0].likeness(both[1])[0] < 1
+        assert both[0].likeness(both[0])[0] == 1
