@@ -29,7 +29,7 @@ from skein.session import materialize, read_table
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters of text that one round of numpy and pandas operations covers; a
 # longer document is a round of its own.
-ROUND_CHARS = 1 << 20
+ROUND_CHARS = 1 << 18
 
 _sides: dict[tuple, _Side] = {}
 
