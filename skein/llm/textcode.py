@@ -160,8 +160,12 @@ def shingles(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     whole = mix(prefix.spans(heads[short], tails[short]))
     all_rows = np.concatenate([rows[:len(grams)][inside], rows[heads[short]]])
     hashes = np.concatenate([grams[inside], whole])
-    order = np.lexsort((hashes, all_rows))
+    order = np.argsort(all_rows, kind="stable")
     all_rows, hashes = all_rows[order], hashes[order]
+    # Sorting each row alone is much faster than sorting by row and hash.
+    bounds = np.flatnonzero(np.r_[True, all_rows[1:] != all_rows[:-1], True]).tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        hashes[start:end].sort()
     fresh = np.r_[True, (all_rows[1:] != all_rows[:-1]) | (hashes[1:] != hashes[:-1])]
     return all_rows[fresh], hashes[fresh]
 
