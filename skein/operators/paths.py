@@ -87,27 +87,25 @@ def extend_routes(graph: DataFrame, frontier: DataFrame, join_key: str = "src",
         F.array_contains(F.col("f.path"), nxt).alias("cyc"))
 
 
-def improved_routes(candidates: DataFrame, history: DataFrame, check_cycles: bool = True) -> DataFrame:
-    """Candidates that beat the current route of their (source, node).
-
-    One aggregation compares candidates with the current routes of the keys
-    they touch: the least new candidate and the least logged version per key
-    (``history`` holds every logged version; the least is current).  The
-    history is narrowed to the candidate keys by a semi-join, broadcast at
-    run time when the keys are few.  A candidate wins when the key is new or
-    it is strictly smaller in ``(dist, hops, path)``.
+def best_candidates(candidates: DataFrame) -> DataFrame:
+    """The least candidate of each (source, node), reduced in map tasks first: ``source, node, best``."""
+    return candidates.groupBy(*KEYS).agg(F.min(F.struct("dist", "hops", "path", "cyc")).alias("best"))
+
+
+def improved_routes(best: DataFrame, history: DataFrame, check_cycles: bool = True) -> DataFrame:
+    """Those ``best_candidates`` that beat the current route of their (source, node).
+
+    ``history`` holds every logged version of a route; the least is current.
+    It is narrowed to the candidates' keys by a semi-join, broadcast at run
+    time when the keys are few.  ``best`` is read twice, so callers keep it.
+    A candidate wins when the key is new or it is strictly smaller in
+    ``(dist, hops, path)``.
     """
-    old = history.where(~F.col("cyc")).join(candidates.select(*KEYS), KEYS, "left_semi")
-    rows = candidates.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"),
-                             F.lit(True).alias("new")).unionByName(
-        old.select(*KEYS, F.struct("dist", "hops", "path", "cyc").alias("v"), F.lit(False).alias("new")))
-    merged = rows.groupBy(*KEYS).agg(
-        F.min(F.when(F.col("new"), F.col("v"))).alias("b"),
-        F.min(F.when(~F.col("new"), F.col("v"))).alias("c"))
-    return merged.where(F.col("b").isNotNull() & (
-        F.col("c").isNull()
-        | (F.struct("b.dist", "b.hops", "b.path") < F.struct("c.dist", "c.hops", "c.path")))).select(
-        *KEYS, "b.dist", "b.hops", "b.path", (F.col("b.cyc") & F.lit(check_cycles)).alias("cyc"))
+    current = (history.where(~F.col("cyc")).join(best.select(*KEYS), KEYS, "left_semi")
+               .groupBy(*KEYS).agg(F.min(_route()).alias("current")))
+    better = F.struct("best.dist", "best.hops", "best.path") < F.col("current")
+    return best.join(current, KEYS, "left").where(F.col("current").isNull() | better).select(
+        *KEYS, "best.dist", "best.hops", "best.path", (F.col("best.cyc") & F.lit(check_cycles)).alias("cyc"))
 
 
 def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_dir: str, *,
@@ -172,10 +170,12 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
             cand = extend_routes(graph, side, join_key, next_key, reverse)
             if frozen is not None:
                 cand = cand.join(frozen, KEYS, "left_anti")
-            improved = improved_routes(cand, history, check_cycles)
+            best = best_candidates(cand).persist()
+            improved = improved_routes(best, history, check_cycles)
             delta, counts = log.write(r, improved, live=F.count(F.when(~F.col("cyc"), 1)),
                                       nodes=F.sum(F.size("path")),
                                       looped=F.count(F.when(F.col("cyc"), 1)))
+            best.unpersist()
             if counts["looped"] and on_negative_cycle == "raise":
                 raise NegativeCycleError("a negative-weight cycle is reachable from the sources")
             frontier = delta.where(~F.col("cyc"))
