@@ -1,4 +1,4 @@
-"""Standard file headers and the words that grant each license, by SPDX identifier."""
+"""Standard notices, titles, file headers and the words that grant each license, by SPDX identifier."""
 
 from __future__ import annotations
 
@@ -43,3 +43,24 @@ TEXTS = (
     ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
                   "publish, use, compile, sell, or distribute this software"),
 )
+
+# Further wordings of short notices.
+OTHER_NOTICES = (
+    ("GPL-2.0-only", "Licensed under the GNU GPL v2."),
+    ("GPL-3.0-only", "Licensed under the GNU GPL v3."),
+    ("LGPL-3.0-only", "Licensed under the GNU LGPL v3."),
+    ("AGPL-3.0-only", "Licensed under the GNU AGPL v3."),
+    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+)
+
+# Licenses that tags of the form "SPDX-License-Identifier: ..." may name.
+TAGGED = ("AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0",
+          "CC0-1.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only",
+          "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "MIT", "MIT-0", "MPL-2.0", "Unlicense")
+
+# Titles, which count only on a line of their own.
+TITLES = (("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"), ("ISC", "ISC License"),
+          ("MIT", "MIT License"), ("MIT", "The MIT License"))

@@ -3,7 +3,7 @@
 import textwrap
 
 from skein.llm.license_texts import TEXTS
-from skein.llm.licenses import NOTICES, scan_licenses, wording_differences
+from skein.llm.licenses import NOTICES, Compression, _template, scan_licenses, wording_differences
 
 
 def test_names_and_versions_must_agree():
@@ -40,3 +40,24 @@ def test_headers_and_texts_are_found_across_wrapped_lines(spark):
             for i, (name, text) in enumerate(TEXTS)]
     got = scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string, name string")).collect()
     assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, _, name in rows]
+
+
+def test_tags_titles_and_other_wordings(spark):
+    rows = [(1, "// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0"), (2, "# MIT License\n\nCopyright (c) Jane", "MIT"),
+            (3, "Licensed under the GNU GPL v3", "GPL-3.0-only"),
+            (4, "Under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+            (5, "Lawyers compare the MIT License with others.", None),
+            (6, "SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"), (7, "SPDX-License-Identifier: MIT-0", "MIT-0")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string, name string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, _, name in rows if name]
+
+
+def test_the_template_that_saves_most_is_chosen(spark):
+    # Made-up notices whose differences are all allowed, so that only savings tell them apart.
+    wordings = ["Licensed under Acme terms", "This project and software is released under Acme terms of the version"]
+    compression = Compression([_template(str(i), one, False) for i, one in enumerate(wordings)])
+    for wanted, text in enumerate(wordings):
+        assert compression.ranked(text.lower().split(), [0, 1])[0] == wanted
+        table = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+        got = scan_licenses(table, {str(i): one for i, one in enumerate(wordings)}, texts=(), others=(), tagged=(), titles=())
+        assert [r.license for r in got.collect()] == [str(wanted)]
