@@ -109,6 +109,25 @@ def test_one_very_large_set_among_small_ones(spark, monkeypatch):
     assert got == {(1, 2): (280 / 300, 280), (3, 4): (0.8, 4)}
 
 
+@pytest.mark.parametrize("t", [0.5, 0.8])
+def test_small_and_large_sets_meet(spark, monkeypatch, t):
+    monkeypatch.setattr(sim, "SMALL_SET", 6)
+    sets = {i: {(i * 5 + j) % 23 for j in range(1 + i % 12)} | {99} for i in range(60)}
+    members = spark.createDataFrame([(k, str(x)) for k, xs in sets.items() for x in xs], "set_id bigint, token string")
+    got = [(r.id_a, r.id_b, r.jaccard) for r in sim.similarity_join(members, t).collect()]
+    assert {(a, b): j for a, b, j in got} == pytest.approx(_brute(sets, t))
+    assert len(got) == len({(a, b) for a, b, _ in got})
+    fresh = spark.createDataFrame([(3,), (17,)], "set_id bigint")
+    new = {(r.id_a, r.id_b) for r in sim.similarity_join(members, t, fresh).collect()}
+    assert new == {(a, b) for a, b, _ in got if {a, b} & {3, 17}}
+
+
+def test_pairs_of_small_sets_are_not_shuffled(spark):
+    members = spark.createDataFrame([(i, x) for i in range(40) for x in ("common", f"t{i % 9}")], "set_id bigint, token string")
+    plan = sim.similarity_join(members, 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id_a" not in plan and "hashpartitioning(id_b" not in plan
+
+
 def test_approximate_join_reports_no_false_pairs(spark):
     folder = tempfile.mkdtemp(prefix="skein-approx-")
     lines = [f"{i} " + " ".join(f"t{(i * 7 + j) % 50}" for j in range(10)) for i in range(60)]
