@@ -38,7 +38,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators.frontier import RoundLog
-from skein.session import partitioned_copy
+from skein.operators.graph import reachable, reverse_edges
+from skein.session import materialize, partitioned_copy
 
 KEYS = ["source", "node"]
 
@@ -74,13 +75,18 @@ def _route(prefix: str = "") -> "F.Column":
 
 
 def extend_routes(graph: DataFrame, frontier: DataFrame, join_key: str = "src",
-                  next_key: str = "dst", reverse: bool = False) -> DataFrame:
+                  next_key: str = "dst", reverse: bool = False, limits: DataFrame | None = None) -> DataFrame:
     """Every route of ``frontier`` extended by one edge: candidate routes with ``cyc``
-    marking those that return to a node already on the route."""
+    marking those that return to a node already on the route.  ``limits`` are those of
+    ``shortest_routes``."""
     nxt = F.col(f"g.{next_key}")
     extended = (F.array_prepend(F.col("f.path"), nxt) if reverse
                 else F.array_append(F.col("f.path"), nxt))
-    return graph.alias("g").join(frontier.alias("f"), F.col(f"g.{join_key}") == F.col("f.node")).select(
+    routes = graph.alias("g").join(frontier.alias("f"), F.col(f"g.{join_key}") == F.col("f.node"))
+    if limits is not None:
+        routes = routes.join(F.broadcast(limits).alias("l"), F.col("f.source") == F.col("l.source")).where(
+            (F.col("f.dist") + F.col("g.weight") + F.col("g.rest") <= F.col("l.limit")) | (F.col("g.open") & F.col("l.open")))
+    return routes.select(
         F.col("f.source").alias("source"), nxt.alias("node"),
         (F.col("f.dist") + F.col("g.weight")).alias("dist"),
         (F.col("f.hops") + 1).alias("hops"), extended.alias("path"),
@@ -111,7 +117,8 @@ def improved_routes(best: DataFrame, history: DataFrame, check_cycles: bool = Tr
 def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_dir: str, *,
                     reverse: bool = False, max_hops: int | None = None,
                     max_rounds: int | None = None, on_negative_cycle: str = "raise",
-                    resume: bool = True, base: DataFrame | None = None) -> DataFrame:
+                    resume: bool = True, base: DataFrame | None = None,
+                    limits: DataFrame | None = None) -> DataFrame:
     """Best route from every source to every node it reaches.
 
     ``edges`` has ``src, dst, weight``.  With ``reverse`` the search runs
@@ -126,6 +133,10 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     holds routes settled earlier (for incremental updates): candidates must
     beat them, and they are part of the result.
 
+    ``limits`` (``source, limit, open``, one row per source) leaves out routes that
+    cannot matter: an edge is followed only if the route's weight with it and the
+    edge's ``rest`` stays within ``limit``, or if edge and source are both ``open``.
+
     Returns ``source, node, dist, hops, path`` (``path`` an array of node ids).
     """
     if on_negative_cycle not in ("raise", "flag"):
@@ -134,7 +145,7 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     log = RoundLog(spark, f"{log_dir}/routes", ROUTE_SCHEMA)
     check_cycles = max_hops is None
     join_key, next_key = ("dst", "src") if reverse else ("src", "dst")
-    graph = partitioned_copy(edges.select("src", "dst", "weight"), join_key, "graph")
+    graph = partitioned_copy(edges.select("src", "dst", "weight", *(["rest", "open"] if limits is not None else [])), join_key, "graph")
 
     last = log.last_finished() if resume else None
     if base is not None:
@@ -167,7 +178,7 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
                 history = history.unionByName(base)
             frozen = (history.where("cyc").select(*KEYS)
                       if check_cycles and on_negative_cycle == "flag" else None)
-            cand = extend_routes(graph, side, join_key, next_key, reverse)
+            cand = extend_routes(graph, side, join_key, next_key, reverse, limits)
             if frozen is not None:
                 cand = cand.join(frozen, KEYS, "left_anti")
             best = best_candidates(cand).persist()
@@ -186,6 +197,50 @@ def shortest_routes(edges: DataFrame, sources: Iterable[int] | DataFrame, log_di
     return final_routes(spark, log_dir, base)
 
 
+def routes_between(edges: DataFrame, hubs: Iterable[int], log_dir: str) -> DataFrame:
+    """Best routes between all ordered pairs of ``hubs``, and from each hub to itself.
+
+    Columns are those of ``shortest_routes``.  Searching the whole graph from
+    every hub would keep a route per hub and node.  Two searches with one route
+    per node come first: from the nearest hub to each node, which also finds
+    negative cycles, and from each node to the nearest hub.  Joined at every
+    edge, they give walks between hubs, whose weights limit how far each hub's
+    own search has to go.
+    """
+    spark = edges.sparkSession
+    hubs = sorted({int(h) for h in hubs})
+    edges = materialize(edges.select("src", "dst", "weight"), "edges")
+    ids = spark.createDataFrame([(h,) for h in hubs], "node bigint")
+    starts = ids.select(F.lit(0).cast("bigint").alias("source"), "node", F.lit(0.0).alias("dist"), F.lit(0).alias("hops"),
+                        F.array("node").alias("path"))
+    ahead = shortest_routes(edges, starts, f"{log_dir}/from-hubs").select(
+        F.col("node").alias("src"), F.col("dist").alias("gone"), F.col("path")[0].alias("first"), F.col("hops").alias("hops_gone"))
+    reached = edges.join(ahead.select("src"), "src", "left_semi")
+    back = shortest_routes(reached, starts, f"{log_dir}/to-hubs", reverse=True).select(
+        F.col("node").alias("dst"), F.col("dist").alias("rest"), F.element_at("path", -1).alias("last"), "hops")
+    useful = materialize(edges.join(ahead, "src").join(back, "dst"), "useful-edges")
+    walks = useful.where("first != last").groupBy(F.col("first").alias("src"), F.col("last").alias("dst")).agg(
+        F.min(F.col("gone") + F.col("weight") + F.col("rest")).alias("weight"))
+    known = materialize(shortest_routes(walks, hubs, f"{log_dir}/known", max_hops=len(hubs))
+                        .join(useful.select(F.col("src").alias("source")).distinct(), "source", "left_semi")
+                        .select("source", "node", "dist"), "known")
+    sources = known.select("source").distinct().count()
+
+    # Sums in another order differ by rounding, for which the limits leave room.
+    room = useful.agg(F.max(F.abs("weight")) * (F.max("hops") + F.max("hops_gone") + 1) * 1e-9).first()[0] or 0.0
+    limits = known.groupBy("source").agg((F.max("dist") + F.lit(room)).alias("limit"), (F.count("*") < len(hubs)).alias("open"))
+    # Hubs that some hub has no known walk to: nodes that lead there stay open for it.
+    missed = ids.join(known.groupBy("node").agg(F.count("*").alias("n")).where(F.col("n") == sources), "node", "left_anti")
+    if missed.isEmpty():
+        useful = useful.withColumn("open", F.lit(False))
+    else:
+        leading = reachable(reverse_edges(useful.select("src", "dst")), missed, f"{log_dir}/leading")
+        useful = useful.join(leading.select(F.col("node").alias("dst"), F.lit(True).alias("open")), "dst", "left").withColumn(
+            "open", F.coalesce("open", F.lit(False)))
+    return shortest_routes(useful, hubs, f"{log_dir}/between", limits=materialize(limits, "limits")).join(
+        F.broadcast(ids), "node", "left_semi")
+
+
 def final_routes(spark: SparkSession, log_dir: str, base: DataFrame | None = None) -> DataFrame:
     """The settled routes of a finished run: least logged version per key."""
     log = RoundLog(spark, f"{log_dir}/routes", ROUTE_SCHEMA)

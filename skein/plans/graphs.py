@@ -220,14 +220,12 @@ def hub_distance_matrix(spark: SparkSession, tables_dir: str, hubs: tuple[int, .
                         state_dir: str | None = None) -> DataFrame:
     """Cheapest distance and hop count between every ordered pair of hubs.
 
-    One multi-source search runs from all hubs at once; rows are kept where the
-    target is another hub.  Columns ``source, target, dist, hops``.
+    One multi-source search runs from all hubs at once, no farther than routes
+    between hubs can lead.  Columns ``source, target, dist, hops``.
     """
-    routes = _routes(edges_of(spark, tables_dir), hubs, state_dir)
-    hub_ids = spark.createDataFrame([(int(h),) for h in hubs], "node bigint")
-    return (routes.join(F.broadcast(hub_ids), "node", "left_semi")
-            .where(F.col("source") != F.col("node"))
-            .select("source", F.col("node").alias("target"), "dist", "hops"))
+    edges = edges_of(spark, tables_dir).select("src", "dst", "weight")
+    routes = sp.routes_between(edges, hubs, _state_folder(edges, state_dir, "hub-routes", hubs))
+    return routes.where(F.col("source") != F.col("node")).select("source", F.col("node").alias("target"), "dist", "hops")
 
 
 def nodes_within_distance(spark: SparkSession, tables_dir: str, source: int = 1,

@@ -9,6 +9,7 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skein.operators import paths as sp
 from skein.plans import graphs as G
@@ -173,3 +174,17 @@ def test_routes_match_exhaustive_search(spark, edges):
         for s, d, w in edges:
             weights.setdefault((s, d), []).append(w)
         assert math.isclose(sum(min(weights[(a, b)]) for a, b in itertools.pairwise(steps)), dist)
+
+
+def test_routes_between_hubs_leave_out_far_nodes(spark, scratch):
+    # Hub 4 cannot be reached, and hub 5 leads nowhere.
+    near = [(1, 10, 1.0), (10, 2, 2.0), (2, 11, 1.5), (11, 3, -0.5), (3, 1, 4.0), (1, 3, 9.0), (4, 10, 1.0), (2, 5, 3.0)]
+    far = [(h, 100 + i, 50.0 + i) for h in (1, 2, 3) for i in range(30)] + [(100 + i, 1, 60.0) for i in range(30)]
+    edges = spark.createDataFrame(near + far, "src bigint, dst bigint, weight double")
+    hubs = [1, 2, 3, 4, 5]
+    whole = sp.shortest_routes(edges, hubs, f"{scratch}/whole").where(F.col("node").isin(hubs))
+    found = sp.routes_between(edges, hubs, f"{scratch}/hubs")
+    assert sorted(map(tuple, found.select("source", "node", "dist", "hops").collect())) == sorted(
+        map(tuple, whole.select("source", "node", "dist", "hops").collect()))
+    kept = spark.read.parquet(f"{scratch}/hubs/between/routes")
+    assert kept.where("node >= 100").isEmpty()
