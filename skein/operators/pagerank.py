@@ -36,13 +36,19 @@ def pagerank(links: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     values = log.write(0, nodes.select("node", F.lit(1.0).alias("total"), F.lit(1.0).alias("moved")))
     turn = 0
     while True:
+        steps = []
         for _ in range(STEPS):
-            passed = values.join(shares, F.col("node") == F.col("src")).select(
-                F.col("dst").alias("node"), F.lit(0.0).alias("total"), (F.col("moved") * F.col("share")).alias("moved"))
-            values = (values.select("node", "total", F.lit(0.0).alias("moved")).union(passed)
-                      .groupBy("node").agg((F.sum("total") + F.sum("moved")).alias("total"), F.sum("moved").alias("moved")))
+            # Each step is cached, as the next one reads it twice.
+            passed = (values.where("moved != 0").join(shares, F.col("node") == F.col("src"))
+                      .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("moved") * F.col("share")).alias("arrived")))
+            arrived = F.coalesce("arrived", F.lit(0.0))
+            values = values.join(passed, "node", "left").select(
+                "node", (F.col("total") + arrived).alias("total"), arrived.alias("moved")).persist()
+            steps.append(values)
         turn += 1
         values, seen = log.write(turn, values, moved=F.sum("moved"), total=F.sum("total"))
+        for step in steps:
+            step.unpersist()
         if (seen["moved"] or 0.0) * damping / (1 - damping) <= tolerance * (seen["total"] or 0.0):
             break
     shares.unpersist()
