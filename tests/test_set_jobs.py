@@ -128,6 +128,20 @@ def test_pairs_of_small_sets_are_not_shuffled(spark):
     assert "hashpartitioning(id_a" not in plan and "hashpartitioning(id_b" not in plan
 
 
+@pytest.mark.parametrize("t", [0.3, 0.5, 0.8, 1.0])
+@pytest.mark.parametrize("common", [0, 4, 1000])
+def test_every_way_to_meet_gives_the_same_pairs(spark, monkeypatch, t, common):
+    monkeypatch.setattr(sim, "COMMON", common)
+    monkeypatch.setattr(sim, "PAIRED_PREFIX", 3)
+    monkeypatch.setattr(sim, "SMALL_SET", 16)
+    sets = {i: {(i // 3 * 7 + j * (1 + i // 30)) % 41 for j in range(i % 3 + i // 3 % 26)} for i in range(150)}
+    members = spark.createDataFrame([(k, str(x)) for k, xs in sets.items() for x in xs], "set_id bigint, token string")
+    got = [(r.id_a, r.id_b, r.jaccard, r.common) for r in sim.similarity_join(members, t).collect()]
+    assert {(a, b): j for a, b, j, _ in got} == _brute(sets, t)
+    assert len(got) == len({(a, b) for a, b, _, _ in got})
+    assert all(c == len(sets[a] & sets[b]) for a, b, _, c in got)
+
+
 def test_approximate_join_reports_no_false_pairs(spark):
     folder = tempfile.mkdtemp(prefix="skein-approx-")
     lines = [f"{i} " + " ".join(f"t{(i * 7 + j) % 50}" for j in range(10)) for i in range(60)]
