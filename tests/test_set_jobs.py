@@ -128,12 +128,24 @@ def test_pairs_of_small_sets_are_not_shuffled(spark):
     assert "hashpartitioning(id_a" not in plan and "hashpartitioning(id_b" not in plan
 
 
+def test_few_large_sets_are_not_sent_with_each_pair(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("token arrays would be sent for each pair")
+    monkeypatch.setattr(sim, "verify_pairs", refuse)
+    sets = {f"file {i}": set(range(i, i + 400)) for i in range(12)}
+    members = spark.createDataFrame([(k, str(x)) for k, xs in sets.items() for x in xs], "set_id string, token string")
+    assert _pairs(sim.similarity_join(members, 0.97)) == _brute(sets, 0.97)
+
+
 @pytest.mark.parametrize("t", [0.3, 0.5, 0.8, 1.0])
-@pytest.mark.parametrize("common", [0, 4, 1000])
-def test_every_way_to_meet_gives_the_same_pairs(spark, monkeypatch, t, common):
+@pytest.mark.parametrize("common,direct", [(0, 10**14), (4, 0), (1000, 10**14)])
+def test_every_way_to_meet_gives_the_same_pairs(spark, monkeypatch, t, common, direct):
     monkeypatch.setattr(sim, "COMMON", common)
     monkeypatch.setattr(sim, "PAIRED_PREFIX", 3)
     monkeypatch.setattr(sim, "SMALL_SET", 16)
+    monkeypatch.setattr(sim, "DIRECT_COMPARISONS", direct)
+    monkeypatch.setattr(sim, "BLOCK_SETS", 7)
+    monkeypatch.setattr(sim, "BLOCK_TOKENS", 16)
     sets = {i: {(i // 3 * 7 + j * (1 + i // 30)) % 41 for j in range(i % 3 + i // 3 % 26)} for i in range(150)}
     members = spark.createDataFrame([(k, str(x)) for k, xs in sets.items() for x in xs], "set_id bigint, token string")
     got = [(r.id_a, r.id_b, r.jaccard, r.common) for r in sim.similarity_join(members, t).collect()]
