@@ -123,7 +123,8 @@ def top_terms_report(spark: SparkSession, tables_dir: str, k: int = TOP_K,
     if k < 0:
         raise ValueError(f"k must be >= 0, got {k}")
     out_dir = out_dir or fresh_folder(spark, "top-terms-report")
-    result = written(most_frequent_terms(corpus_text(_corpus(spark, tables_dir)), k), f"{out_dir}/rows")
+    result = most_frequent_terms(corpus_text(_corpus(spark, tables_dir)), k).persist()
+    written(result, f"{out_dir}/rows")
     write_report(result, f"{out_dir}/report", "top_terms")
     return result
 
