@@ -27,6 +27,7 @@ from pyspark.sql import Window
 
 from skein.llm import textcode
 from skein.operators.components import connected_components
+from skein.operators.set_keys import content_hashes
 from skein.session import broadcast_if_small, materialize
 
 # An index: from the sorted shingle hashes of some sets and the edges between
@@ -157,11 +158,6 @@ def _sets(column: pa.Array, width: int, limit: int = textcode.CHUNK_BYTES) -> It
         yield chunk, rows, hashes, np.searchsorted(rows, np.arange(chunk.last - chunk.first + 1))
 
 
-def _set_ids(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    sums = np.r_[np.uint64(0), np.cumsum(textcode.mix(hashes), dtype=np.uint64)]
-    return textcode.mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64))
-
-
 def long_bitmaps(hashes: np.ndarray, edges: np.ndarray) -> pa.Array:
     """A bitmap of each set with two to four bits for each shingle, which flips one of them."""
     sizes = np.diff(edges)
@@ -184,7 +180,7 @@ def _summary(width: int) -> Callable:
                 bitmap = np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(-1, len(BITMAP))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, chunk.last - chunk.first), pa.array(np.diff(edges)),
-                     pa.array(_set_ids(hashes, edges).view(np.int64)), *(pa.array(one) for one in bitmap.T.copy()),
+                     pa.array(content_hashes(hashes, edges).view(np.int64)), *(pa.array(one) for one in bitmap.T.copy()),
                      long_bitmaps(hashes, edges)],
                     ["doc", "n_shingles", "set", *BITMAP, "long_bits"])
     return run
@@ -195,7 +191,7 @@ def _indexer(width: int, index: Index) -> Callable:
         seen: set[int] = set()  # copies within a task are indexed once
         for batch in batches:
             for _, _, hashes, edges in _sets(batch.column(1), width):
-                ids = _set_ids(hashes, edges)
+                ids = content_hashes(hashes, edges)
                 rows, keys = index(hashes, edges)
                 fresh = np.zeros(len(ids), bool)
                 for row, value in enumerate(ids.tolist()):

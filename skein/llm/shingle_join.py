@@ -1,28 +1,19 @@
 """Exact Jaccard similarity join of documents on their word shingles.
 
-Two sets that are similar enough differ in at most ``d`` shingles.  Each set is
-dealt by hash into more than ``d`` groups, so similar sets agree on at least
-one whole group.  The combination of shingles in a group is an index key: it
-tells documents apart that share a frequent phrase or passage, which single
-shingles would not.  A set indexes its ``d + 1`` fullest groups only.
+Sets meet at combinations of shingles, as :mod:`skein.operators.set_keys`
+describes, so no similar pair is missed.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from skein.llm import textcode
 from skein.llm.set_links import linked_groups
+from skein.operators.set_keys import index_keys
 from skein.session import read_table
 
-# Groups dealt for each group that has to agree, and the ratio of the sizes
-# that share one dealing, as a power of the similarity.
-SPARE = 1.5
-SIZE_STEP = 2
-
 
 def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int = 90, denominator: int = 100,
                             key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -36,57 +27,6 @@ def similar_document_groups(documents: DataFrame, width: int = 3, numerator: int
     return linked_groups(documents, partial(index_keys, similarity=similarity), width, similarity, key, text)
 
 
-def size_steps(similarity: tuple[int, int]) -> np.ndarray:
-    """Bounds of the size ranges whose sets are dealt into equally many groups."""
-    numerator, denominator = similarity
-    ratio = min((denominator / numerator) ** SIZE_STEP, 1.6)
-    bounds = [1]
-    while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, int(bounds[-1] * ratio)))
-    return np.array(bounds, np.int64)
-
-
-def index_keys(hashes: np.ndarray, edges: np.ndarray, similarity: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, key)`` of the shingle combinations by which each set is indexed.
-
-    A set is dealt by its own size range, and by the next one where a similar
-    larger set can lie in that.
-    """
-    numerator, denominator = similarity
-    bounds = size_steps(similarity)
-    sizes = np.diff(edges)
-    step = np.searchsorted(bounds, sizes, "right") - 1
-    reaches_next = sizes * denominator // numerator >= bounds[np.minimum(step + 1, len(bounds) - 1)]
-    rows_out, keys_out = [], []
-    for further in (0, 1):
-        taken = np.flatnonzero((sizes > 0) & (reaches_next if further else True))
-        tag = step[taken] + further
-        differ = 2 * (bounds[tag + 1] - 1) * (denominator - numerator) // (denominator + numerator)
-        taken, tag, differ = taken[differ > 0], tag[differ > 0], differ[differ > 0]
-        if not len(taken):
-            continue
-        groups = np.ceil((differ + 1) * SPARE).astype(np.int64)
-        offsets = np.r_[0, np.cumsum(groups)]
-        size = sizes[taken]
-        place = np.repeat(np.arange(len(taken)), size)
-        member = np.arange(len(place)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(edges[taken], size)
-        dealt = hashes[member]
-        slot = offsets[place] + ((dealt >> np.uint64(32)) * groups[place].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        counts = np.bincount(slot, minlength=offsets[-1])
-        sums = np.zeros(offsets[-1], np.uint64)
-        np.add.at(sums, slot, textcode.mix(dealt ^ np.uint64(0x5851F42D4C957F2D)))
-        owner = np.repeat(np.arange(len(taken)), groups)
-        fullest = np.lexsort((-counts, owner))
-        floor = counts[fullest[offsets[:-1] + differ]]
-        used = np.flatnonzero(counts >= floor[owner])
-        number = (used - offsets[owner[used]]).astype(np.uint64)
-        rows_out.append(taken[owner[used]])
-        keys_out.append(textcode.mix(sums[used] + textcode.mix(number << np.uint64(16) | tag[owner[used]].astype(np.uint64))))
-    if not rows_out:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(rows_out), np.concatenate(keys_out)
-
-
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of each document among those whose 3-word shingles agree to nine tenths."""
     groups = similar_document_groups(read_table(spark, tables_dir, "documents"))

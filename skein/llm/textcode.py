@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from skein.operators.set_keys import mix
+
 # Bytes of text that one round of numpy operations covers; a longer document
 # is a round of its own.
 CHUNK_BYTES = 1 << 20
@@ -27,15 +29,6 @@ _LOW = np.uint64(0x00000000FFFFFFFF)
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit values so that all their bits depend on all input bits."""
-    x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
-    x ^= x >> np.uint64(27)
-    x *= np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[ord("A"):ord("Z") + 1] = _BYTE_VALUES[ord("a"):ord("z") + 1]

@@ -42,19 +42,13 @@ def order_baskets(lineitem: DataFrame) -> DataFrame:
 
 
 def document_shingles(documents: DataFrame, width: int = 3) -> DataFrame:
-    """Shingle members: ``(set_id, token)`` per document and distinct word ``width``-gram.
+    """The shingle set of each document: ``set_id, tokens`` with its distinct word ``width``-grams.
 
     Words come from tokenizer B over the whole text, in order; a shingle is
     ``width`` consecutive words joined by one space.  Documents with fewer
-    words (or null text) have no shingles.
+    words have an empty set, and those without text no row.
     """
-    words = pieces_b("text")
-    docs = documents.select(F.col("doc_id").cast("bigint").alias("set_id"), words.alias("w"))
-    shifted = [F.slice("w", k + 1, F.greatest(F.size("w") - k, F.lit(0))) for k in range(width)]
-    # arrays_zip pads the shorter arrays with nulls, so the last width-1
-    # entries are partial.
-    grams = docs.where(F.size("w") >= width).select(
-        "set_id", F.explode(F.arrays_zip(*shifted)).alias("g"))
-    parts = [F.col("g")[str(k)] for k in range(width)]
-    return (grams.where(parts[-1].isNotNull())
-            .select("set_id", F.concat_ws(" ", *parts).alias("token")).distinct())
+    docs = documents.where("text is not null").select(F.col("doc_id").cast("bigint").alias("set_id"), pieces_b("text").alias("w"))
+    words = ", ".join(["x", *(f"w[i + {k}]" for k in range(1, width))])
+    grams = F.expr(f"transform(slice(w, 1, greatest(size(w) - {width - 1}, 0)), (x, i) -> concat_ws(' ', {words}))")
+    return docs.select("set_id", F.array_distinct(grams).alias("tokens"))

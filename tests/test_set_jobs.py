@@ -154,6 +154,31 @@ def test_every_way_to_meet_gives_the_same_pairs(spark, monkeypatch, t, common, d
     assert all(c == len(sets[a] & sets[b]) for a, b, _, c in got)
 
 
+@pytest.mark.parametrize("t", [0.5, 0.7, 0.8, 0.95, 1.0])
+def test_whole_sets_give_the_same_pairs(spark, monkeypatch, t):
+    monkeypatch.setattr(sim, "WHOLE_BLOCK", 7)
+    sets = {i: {(i // 3 * 7 + j * (1 + i // 60)) % 61 for j in range(i % 3 + i // 3 % 50)} for i in range(200)}
+    rows = [(k, [str(x) for x in xs]) for k, xs in sets.items()]
+    # Rows that share an id make up one set.
+    rows += [(500, ["a", "b", "c"]), (500, ["c", "d"]), (501, ["a", "b", "c", "d"]), (None, ["a", "b", "c", "d"]), (502, None)]
+    sets |= {500: set("abcd"), 501: set("abcd")}
+    whole = spark.createDataFrame(rows, "set_id bigint, tokens array<string>")
+    got = [(r.id_a, r.id_b, r.jaccard, r.common) for r in sim.similarity_join(whole, t).collect()]
+    assert {(a, b): j for a, b, j, _ in got} == _brute({k: {str(x) for x in xs} for k, xs in sets.items()}, t)
+    assert len(got) == len({(a, b) for a, b, _, _ in got})
+    assert all(c == len(sets[a] & sets[b]) for a, b, _, c in got)
+
+
+def test_shingles_are_not_taken_apart(spark, scratch, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("every shingle would be a row")
+    monkeypatch.setattr(sim, "shared_members", refuse)
+    text = " ".join(f"w{i}" for i in range(60))
+    spark.createDataFrame([(1, text), (2, text + " end"), (3, text), (4, "w1 w2"), (5, None)], "doc_id bigint, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    assert _pairs(S.near_duplicate_documents(spark, scratch)) == {(1, 2): 58 / 59, (1, 3): 1.0, (2, 3): 58 / 59}
+
+
 def test_approximate_join_reports_no_false_pairs(spark):
     folder = tempfile.mkdtemp(prefix="skein-approx-")
     lines = [f"{i} " + " ".join(f"t{(i * 7 + j) % 50}" for j in range(10)) for i in range(60)]
