@@ -10,29 +10,30 @@ from skein.operators import similarity as sim
 from skein.operators import text as tx
 from skein.plans.corpus import TOP_K, most_frequent_terms
 from skein.plans.graphs import routes_from
+from skein.session import materialize
 from skein.sources.feeds import parse_edges, parse_links, parse_sets, set_members
 from skein.sources.lines import corpus_text
 from skein.sources.textfiles import read_lines, write_report
 
 
 def _letter_averages(lines: DataFrame) -> DataFrame:
-    return tx.average_word_length(corpus_text(lines))
+    return tx.average_word_length(corpus_text(lines, once=True))
 
 
 def _top_terms(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    return most_frequent_terms(corpus_text(lines), k)
+    return most_frequent_terms(corpus_text(lines, once=True), k)
 
 
 def _in_neighbors(lines: DataFrame) -> DataFrame:
-    return gr.in_neighbors(parse_links(lines).good)
+    return gr.in_neighbors(parse_links(lines, once=True).good)
 
 
 def _routes(lines: DataFrame, source: int = 1) -> DataFrame:
-    return routes_from(parse_edges(lines).good, source)
+    return routes_from(parse_edges(lines, once=True).good, source)
 
 
 def _similar_pairs(lines: DataFrame, t: float = 0.8) -> DataFrame:
-    return sim.similarity_join(set_members(parse_sets(lines).good), t)
+    return sim.similarity_join(set_members(materialize(parse_sets(lines).good, "sets")), t)
 
 
 REPORTS = {"letter_avg": _letter_averages, "top_terms": _top_terms, "in_neighbors": _in_neighbors,

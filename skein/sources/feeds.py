@@ -45,14 +45,15 @@ def feed_fields(line) -> "F.Column":
         F.split(trimmed, FIELD_SEPARATORS, -1))
 
 
-def _parse_once(raw: DataFrame, parsed: dict) -> DataFrame:
+def _parse_once(raw: DataFrame, parsed: dict, once: bool) -> DataFrame:
     """Distinct feed lines with ``blank`` and the ``parsed`` columns evaluated once per line.
 
     The parsed values travel through a one-element ``explode``: a filter on
     them then stays above the generator instead of being pushed into the
-    scan with every field expression copied into each condition.
+    scan with every field expression copied into each condition.  With
+    ``once`` the lines are taken as they are, without looking for redeliveries.
     """
-    lines = distinct_lines(raw, FEED_COLUMNS).withColumn("fields", feed_fields("line"))
+    lines = (raw.select(*FEED_COLUMNS) if once else distinct_lines(raw, FEED_COLUMNS)).withColumn("fields", feed_fields("line"))
     values = F.struct(*[col.alias(name) for name, col in parsed.items()],
                       (F.size("fields") == 0).alias("blank"),
                       F.size("fields").alias("n_fields"))
@@ -60,25 +61,25 @@ def _parse_once(raw: DataFrame, parsed: dict) -> DataFrame:
             .select(*FEED_COLUMNS, "_p.*"))
 
 
-def classify_edge_lines(raw: DataFrame) -> DataFrame:
+def classify_edge_lines(raw: DataFrame, once: bool = False) -> DataFrame:
     """Every distinct edge line with ``blank``, ``good`` and parsed ``src, dst, weight``."""
     df = _parse_once(raw, {"src": parse_int64(F.get("fields", 1)),
                            "dst": parse_int64(F.get("fields", 2)),
-                           "weight": parse_finite_double(F.get("fields", 3))})
+                           "weight": parse_finite_double(F.get("fields", 3))}, once)
     good = (F.col("n_fields") >= 4) & F.col("src").isNotNull() & F.col("dst").isNotNull() \
         & F.col("weight").isNotNull()
     return df.withColumn("good", ~F.col("blank") & good).drop("n_fields")
 
 
-def classify_link_lines(raw: DataFrame) -> DataFrame:
+def classify_link_lines(raw: DataFrame, once: bool = False) -> DataFrame:
     """Every distinct link line with ``blank``, ``good`` and parsed ``src, dst``."""
     df = _parse_once(raw, {"src": parse_int64(F.get("fields", 0)),
-                           "dst": parse_int64(F.get("fields", 1))})
+                           "dst": parse_int64(F.get("fields", 1))}, once)
     good = (F.col("n_fields") >= 2) & F.col("src").isNotNull() & F.col("dst").isNotNull()
     return df.withColumn("good", ~F.col("blank") & good).drop("n_fields")
 
 
-def classify_set_lines(raw: DataFrame) -> DataFrame:
+def classify_set_lines(raw: DataFrame, once: bool = False) -> DataFrame:
     """Every distinct set line with ``blank``, ``id_ok``, ``set_id`` and ``tokens``.
 
     ``tokens`` are the line's distinct tokens sorted in code-point order, so two
@@ -87,34 +88,38 @@ def classify_set_lines(raw: DataFrame) -> DataFrame:
     tokens = F.array_sort(F.array_distinct(
         F.slice("fields", 2, F.greatest(F.size("fields") - 1, F.lit(0)))))
     df = _parse_once(raw, {"set_id": parse_int64(F.get("fields", 0)),
-                           "tokens": F.when(F.size("fields") > 0, tokens)})
+                           "tokens": F.when(F.size("fields") > 0, tokens)}, once)
     return df.withColumn("id_ok", ~F.col("blank") & F.col("set_id").isNotNull()).drop("n_fields")
 
 
-def parse_edges(raw: DataFrame) -> Parsed:
-    """Typed edges ``line_id, file_name, line_no, src, dst, weight`` and quarantine."""
-    df = classify_edge_lines(raw)
+def parse_edges(raw: DataFrame, once: bool = False) -> Parsed:
+    """Typed edges ``line_id, file_name, line_no, src, dst, weight`` and quarantine.
+
+    ``once`` says that ``raw`` has no redeliveries, which saves a shuffle.
+    """
+    df = classify_edge_lines(raw, once)
     good = df.where("good").select("line_id", "file_name", "line_no", "src", "dst", "weight")
     bad = df.where(~F.col("blank") & ~F.col("good")).select(*QUARANTINE_COLUMNS)
     return Parsed(good, bad)
 
 
-def parse_links(raw: DataFrame) -> Parsed:
-    """Typed links ``line_id, file_name, line_no, src, dst`` and quarantine."""
-    df = classify_link_lines(raw)
+def parse_links(raw: DataFrame, once: bool = False) -> Parsed:
+    """Typed links ``line_id, file_name, line_no, src, dst`` and quarantine; ``once`` as for edges."""
+    df = classify_link_lines(raw, once)
     good = df.where("good").select("line_id", "file_name", "line_no", "src", "dst")
     bad = df.where(~F.col("blank") & ~F.col("good")).select(*QUARANTINE_COLUMNS)
     return Parsed(good, bad)
 
 
 def set_id_summary(classified: DataFrame) -> DataFrame:
-    """Per record id with a good id: ``set_id, lo, hi`` (least and greatest token array).
+    """Per record id with a good id: ``set_id, lo, hi`` (least and greatest tokens, joined by spaces).
 
     An id is consistent exactly when ``lo == hi``.  The check is a partial
     aggregation, so an id with many lines never gathers its lines in one row.
+    Joined tokens take half the room of arrays in the shuffle.
     """
-    return (classified.where("id_ok").groupBy("set_id")
-            .agg(F.min("tokens").alias("lo"), F.max("tokens").alias("hi")))
+    return (classified.where("id_ok").select("set_id", F.array_join("tokens", " ").alias("joined")).groupBy("set_id")
+            .agg(F.min("joined").alias("lo"), F.max("joined").alias("hi")))
 
 
 def set_line_status(raw: DataFrame) -> DataFrame:
@@ -132,9 +137,10 @@ def parse_sets(raw: DataFrame) -> Parsed:
     whose lines give different token sets.
     """
     classified = classify_set_lines(raw)
-    summary = set_id_summary(classified)
-    good = summary.where(F.col("lo") == F.col("hi")).select(
-        "set_id", F.col("lo").alias("tokens"), F.size("lo").alias("size"))
+    # Copies of a line change no summary, so they need not be removed first.
+    summary = set_id_summary(classify_set_lines(raw, once=True))
+    tokens = F.when(F.col("lo") == "", F.array().cast("array<string>")).otherwise(F.split("lo", " "))
+    good = summary.where(F.col("lo") == F.col("hi")).select("set_id", tokens.alias("tokens")).withColumn("size", F.size("tokens"))
     conflicting = summary.where(F.col("lo") != F.col("hi")).select("set_id")
     malformed = classified.where(~F.col("blank") & ~F.col("id_ok")).select(*QUARANTINE_COLUMNS)
     conflict_lines = (classified.where("id_ok").join(conflicting, "set_id", "left_semi")

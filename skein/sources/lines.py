@@ -30,12 +30,13 @@ def distinct_lines(raw: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> Dat
     return raw.select(*cols).distinct()
 
 
-def corpus_text(raw: DataFrame, columns: Sequence[str] = ("line_id", "line")) -> DataFrame:
+def corpus_text(raw: DataFrame, columns: Sequence[str] = ("line_id", "line"), once: bool = False) -> DataFrame:
     """Corpus lines ready for tokenizing: each ``line_id`` once, null lines
-    dropped, one leading byte-order mark and one trailing CR removed."""
+    dropped, one leading byte-order mark and one trailing CR removed.  ``once``
+    says that ``raw`` has no redeliveries, which saves a shuffle."""
     cols = list(dict.fromkeys(["line_id", "line", *columns]))
     kept = raw.select(*cols).where(F.col("line").isNotNull())
-    return kept.distinct().withColumn("line", strip_line_residue("line"))
+    return (kept if once else kept.distinct()).withColumn("line", strip_line_residue("line"))
 
 
 def clean_corpus(raw: DataFrame) -> DataFrame:

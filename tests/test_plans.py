@@ -7,6 +7,8 @@ import pytest
 from skein.plans import corpus as C
 from skein.plans import graphs as G
 from skein.plans import sets as S
+from skein.plans.reports import REPORTS
+from skein.sources.feeds import parse_sets
 
 
 def _plan(df) -> str:
@@ -48,3 +50,13 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
 def test_graph_summary_has_no_join(spark, sf0001):
     plan = _plan(G.link_graph_summary(spark, sf0001))
     assert "NestedLoop" not in plan and "Cartesian" not in plan and "Join" not in plan
+
+
+def test_lines_are_not_shuffled_to_look_for_copies_that_change_nothing(spark):
+    sets = spark.createDataFrame([(1, "a", 1, "7 x y"), (1, "a", 1, "7 x y"), (2, "a", 2, "8"), (3, "a", 3, "9 x"), (4, "a", 4, "9 y")],
+                                 "line_id bigint, file_name string, line_no bigint, line string")
+    good = parse_sets(sets).good
+    assert sorted((r.set_id, list(r.tokens), r.size) for r in good.collect()) == [(7, ["x", "y"], 2), (8, [], 0)]
+    assert _plan(parse_sets(sets).good).count("Exchange") == 1
+    assert "Exchange hashpartitioning(line_id" not in _plan(REPORTS["letter_avg"](sets))
+    assert "Exchange hashpartitioning(line_id" not in _plan(REPORTS["in_neighbors"](sets))
