@@ -18,6 +18,7 @@ from skein.operators import graph as gr
 from skein.operators import paths as sp
 from skein.operators import similarity as sim
 from skein.operators.store import UpsertLog
+from skein.session import materialize
 from skein.sources.feeds import QUARANTINE_COLUMNS, classify_edge_lines, classify_link_lines, \
     classify_set_lines
 from skein.streaming.common import (StreamSource, output_folder, run_until_caught_up,
@@ -166,14 +167,14 @@ def stream_similarity_join(spark: SparkSession, tables_dir: str, t: float = 0.8,
                   .agg(F.min("tokens").alias("lo"), F.max("tokens").alias("hi")))
         before = sets_log.current(SET_TABLE_SCHEMA, before=batch_id, only=touched)
         known = before.select("set_id", F.lit(True).alias("known"))
-        status = status.join(known, "set_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
+        status = materialize(status.join(known, "set_id", "left").withColumn("known", F.coalesce("known", F.lit(False))), "status")
         fresh = status.where((F.col("lo") == F.col("hi")) & ~F.col("known")).select(
             "set_id", F.col("lo").alias("tokens"))
         dropped = status.where((F.col("lo") != F.col("hi")) & F.col("known")).select("set_id")
         sets_log.write(batch_id, fresh.withColumn("deleted", F.lit(False)).unionByName(
             dropped.withColumn("tokens", F.lit(None).cast("array<string>"))
             .withColumn("deleted", F.lit(True))))
-        kept = sets_log.current(SET_TABLE_SCHEMA, before=batch_id + 1)
+        kept = materialize(sets_log.current(SET_TABLE_SCHEMA, before=batch_id + 1), "sets")
         members = kept.select("set_id", F.explode("tokens").alias("token"))
         added = sim.similarity_join(members, t, fresh=fresh.select("set_id")).select(
             "id_a", "id_b", "jaccard").withColumn("deleted", F.lit(False))
