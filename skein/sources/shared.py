@@ -30,15 +30,14 @@ def order_graph_edges(lineitem: DataFrame, orders: DataFrame, weighted: bool = T
 
 
 def order_baskets(lineitem: DataFrame) -> DataFrame:
-    """Basket members: one ``(set_id, token)`` row per order key and distinct part key.
+    """Basket members: ``set_id, token``, the order key and part key of each line.
 
-    Part keys are written as decimal strings; null part keys are skipped, so an
-    order without parts has no members (an empty set, which matches nothing).
+    A part that stands on several lines of an order is repeated; null part keys
+    are skipped, so an order without parts has no members (an empty set, which
+    matches nothing).
     """
-    return (lineitem.where(F.col("l_partkey").isNotNull())
-            .select(F.col("l_orderkey").cast("bigint").alias("set_id"),
-                    F.col("l_partkey").cast("bigint").cast("string").alias("token"))
-            .distinct())
+    return lineitem.where(F.col("l_partkey").isNotNull()).select(
+        F.col("l_orderkey").cast("bigint").alias("set_id"), F.col("l_partkey").cast("bigint").alias("token"))
 
 
 def document_shingles(documents: DataFrame, width: int = 3) -> DataFrame:

@@ -20,7 +20,7 @@ from skein.operators import similarity as sim
 from skein.operators.store import UpsertLog
 from skein.session import materialize
 from skein.sources.feeds import QUARANTINE_COLUMNS, classify_edge_lines, classify_link_lines, \
-    classify_set_lines
+    classify_set_lines, set_members
 from skein.streaming.common import (StreamSource, output_folder, run_until_caught_up,
                                     table_source)
 
@@ -175,8 +175,7 @@ def stream_similarity_join(spark: SparkSession, tables_dir: str, t: float = 0.8,
             dropped.withColumn("tokens", F.lit(None).cast("array<string>"))
             .withColumn("deleted", F.lit(True))))
         kept = materialize(sets_log.current(SET_TABLE_SCHEMA, before=batch_id + 1), "sets")
-        members = kept.select("set_id", F.explode("tokens").alias("token"))
-        added = sim.similarity_join(members, t, fresh=fresh.select("set_id")).select(
+        added = sim.similarity_join(set_members(kept), t, fresh=fresh.select("set_id")).select(
             "id_a", "id_b", "jaccard").withColumn("deleted", F.lit(False))
         old_pairs = pairs_log.current(PAIR_SCHEMA, before=batch_id)
         gone = dropped.select("set_id")

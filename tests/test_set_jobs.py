@@ -179,6 +179,32 @@ def test_shingles_are_not_taken_apart(spark, scratch, monkeypatch):
     assert _pairs(S.near_duplicate_documents(spark, scratch)) == {(1, 2): 58 / 59, (1, 3): 1.0, (2, 3): 58 / 59}
 
 
+@pytest.mark.parametrize("t", [0.3, 0.5, 0.8, 1.0])
+@pytest.mark.parametrize("common,small", [(0, 256), (4, 256), (1000, 256), (4, 16)])
+def test_sets_of_integers_give_the_same_pairs(spark, monkeypatch, t, common, small):
+    monkeypatch.setattr(sim, "COMMON", common)
+    monkeypatch.setattr(sim, "PAIRED_PREFIX", 3)
+    monkeypatch.setattr(sim, "SMALL_SET", small)
+    monkeypatch.setattr(sim, "FEW_TOKENS", 9)
+    sets = {i: {(i // 3 * 7 + j * (1 + i // 30)) % 41 - 5 for j in range(i % 3 + i // 3 % 26)} for i in range(150)}
+    sets |= {200: {-2**63, 2**63 - 1, 0}, 201: {-2**63, 2**63 - 1, 0}}
+    rows = [(k, x) for k, xs in sets.items() for x in xs]
+    items = spark.createDataFrame(rows + rows[::3] + [(None, 1), (7, None)], "set_id bigint, token bigint")
+    got = [(r.id_a, r.id_b, r.jaccard, r.common) for r in sim.integer_similarity_join(items, t).collect()]
+    assert {(a, b): j for a, b, j, _ in got} == _brute(sets, t)
+    assert len(got) == len({(a, b) for a, b, _, _ in got})
+    assert all(c == len(sets[a] & sets[b]) for a, b, _, c in got)
+
+
+def test_baskets_are_not_joined_with_a_list_of_all_parts(spark, scratch, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("every line would be shuffled for its part's rank")
+    monkeypatch.setattr(sim, "shared_members", refuse)
+    lines = [(1, 0), (1, 5), (1, 5), (2, 5), (2, 0), (2, 7), (3, 7), (4, None), (5, 7)]
+    spark.createDataFrame(lines, "l_orderkey bigint, l_partkey bigint").write.parquet(f"{scratch}/lineitem.parquet")
+    assert _pairs(S.similarity_join_baskets(spark, scratch)) == {(1, 2): 2 / 3, (3, 5): 1.0}
+
+
 def test_approximate_join_reports_no_false_pairs(spark):
     folder = tempfile.mkdtemp(prefix="skein-approx-")
     lines = [f"{i} " + " ".join(f"t{(i * 7 + j) % 50}" for j in range(10)) for i in range(60)]
